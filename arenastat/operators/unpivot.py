@@ -201,8 +201,8 @@ def untracked_metric_keys(generalstats: DataFrame) -> DataFrame:
                 & ~((e["value"] == "0") & F.array_contains(neg_zero, e["key"]))
                 & ~digits_at_least(e["value"], VALUE_CEILING)
             ).alias("valid"),
-            ~F.exists(
-                F.slice(entries, 1, i), lambda x: F.lower(x["key"]) == F.lower(e["key"])
+            (
+                ~F.exists(F.slice(entries, 1, i), lambda x: F.lower(x["key"]) == F.lower(e["key"]))
             ).alias("first"),
         ),
     )
