@@ -34,11 +34,13 @@ def upload_slice(
 ) -> DataFrame:
     """Rows uploaded on days start..end (both included), with ``process_date``.
 
-    ``start=None`` takes every day.  The stamp filter is a range on a literal, so it is
+    ``start=None`` takes every day up to ``end`` (every day when both are None).  The stamp filter is a range on a literal, so it is
     pushed into the Parquet scan.
     """
     if start is None:
         rows = generalstats.filter(~in_no_day(F.col("updated_at")))
+        if end is not None:
+            rows = rows.filter(F.col("updated_at") <= day_bounds(end)[1])
     else:
         lo, hi = day_bounds(start, end)
         rows = generalstats.filter(F.col("updated_at").between(lo, hi))

@@ -57,6 +57,10 @@ class TableStore:
         """Replace the ledger partitions of the days present in ``batch``."""
         self._write_partition(batch, f"{self.root}/ledger/{table}")
 
+    def ledger_schema(self, table: str) -> StructType:
+        """Schema of a written ledger (partition column last)."""
+        return self.spark.read.parquet(f"{self.root}/ledger/{table}").schema
+
     def ledger(self, table: str, schema: StructType) -> DataFrame:
         """All written batches of a table (empty with ``schema`` before the first write)."""
         path = f"{self.root}/ledger/{table}"
@@ -65,11 +69,10 @@ class TableStore:
         except Exception:
             return self.spark.createDataFrame([], schema)
 
-    def stage_day(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a day's intermediate rows to staging (replacing that day) and read them back."""
+    def stage_days(self, table: str, rows: DataFrame, days: list[dt.date]) -> DataFrame:
+        """Write the intermediate rows of ``days`` to staging (replacing those days) and read them back."""
         path = f"{self.root}/staging/{table}"
         self._write_partition(rows, path)
-        days = [r[0] for r in rows.select("process_date").distinct().collect()]
         return self.spark.read.schema(rows.schema).parquet(path).filter(F.col("process_date").isin(days))
 
     def clear_stage_day(self, table: str, ds: dt.date) -> None:
@@ -84,6 +87,11 @@ class TableStore:
             f"{self.root}/days"
         )
 
+    def mark_done_many(self, table: str, days: list[dt.date], run_id: str) -> None:
+        """Record several days as complete in one committed file."""
+        rows = [(table, d, run_id) for d in days]
+        self.spark.createDataFrame(rows, DAYS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/days")
+
     def done_days(self, table: str) -> DataFrame:
         """Days whose load of ``table`` completed (one row per day)."""
         try:
@@ -107,6 +115,9 @@ class TableStore:
             f"{self.root}/manifest"
         )
 
+    def read_version(self, table: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/versions/{table}/{version}")
+
     def current_version(self, table: str) -> str | None:
         try:
             manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")

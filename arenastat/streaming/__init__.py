@@ -1,0 +1 @@
+"""Structured Streaming versions of the daily jobs and live monitors."""
