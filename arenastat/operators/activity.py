@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL as _PARTICIPANTS
+from arenastat.operators.enrich import REPLAY_FACTS_SQL as _REPLAYS
 from arenastat.operators.enrich import first_parse, parse_participants, parse_replays, resolve_player_ids
 
 PICK = ["replayid", "team", "heroname"]
@@ -226,3 +228,97 @@ def late_data_touched_keys(batch: DataFrame, ds, key: list[str]) -> DataFrame:
     return per_key.groupBy("match_day").agg(
         F.count(F.lit(1)).alias("n_keys"), F.sum("_n").cast("bigint").alias("n_rows")
     )
+
+
+# Reference SQL (DuckDB) for the reports, written independently of the DataFrame code.
+
+HERO_PICK_COUNTS_DAILY_SQL = "WITH " + _REPLAYS + """,
+picks AS (SELECT DISTINCT replayid, team, heroname FROM generalstats)
+SELECT CAST(r.match_date AS DATE) AS match_day, p.heroname, count(*) AS picks
+FROM picks p JOIN first_replay r USING (replayid)
+WHERE r.match_date IS NOT NULL GROUP BY ALL"""
+
+DAILY_ACTIVE_PLAYERS_SQL = "WITH " + _REPLAYS + ", " + _PARTICIPANTS + """,
+resolved AS (
+  SELECT p.replayid, p.toonhandle, coalesce(l.player_id, -1) AS player_id
+  FROM participant_facts p
+  LEFT JOIN battletag_toonhandle_lookup l ON l.battletag = p.battletag AND l.toonhandle = p.toonhandle
+)
+SELECT CAST(r.match_date AS DATE) AS match_day,
+       count(DISTINCT CASE WHEN x.player_id <> -1 THEN x.player_id END) AS persons,
+       count(DISTINCT x.toonhandle) AS accounts,
+       count(DISTINCT CASE WHEN x.player_id = -1 THEN x.toonhandle END) AS unresolved_accounts
+FROM resolved x JOIN replay_facts r USING (replayid)
+WHERE r.match_date IS NOT NULL GROUP BY 1"""
+
+UPLOAD_LAG_DISTRIBUTION_SQL = "WITH " + _REPLAYS + """
+SELECT CAST(g.updated_at AS DATE) AS upload_day,
+       CASE WHEN r.match_date IS NULL THEN 'unknown'
+            WHEN g.updated_at < r.match_date THEN 'negative'
+            WHEN g.updated_at < r.match_date + INTERVAL 1 HOUR THEN 'under_1h'
+            WHEN g.updated_at < r.match_date + INTERVAL 1 DAY THEN '1h_1d'
+            WHEN g.updated_at < r.match_date + INTERVAL 10 DAY THEN '1d_10d'
+            WHEN g.updated_at < r.match_date + INTERVAL 90 DAY THEN '10d_90d'
+            ELSE 'over_90d' END AS bucket,
+       count(*) AS n_rows
+FROM generalstats g LEFT JOIN first_replay r USING (replayid)
+GROUP BY ALL"""
+
+HERO_DURATION_AVERAGES_SQL = "WITH " + _REPLAYS + """,
+picks AS (SELECT DISTINCT replayid, team, heroname FROM generalstats)
+SELECT p.heroname, r.mapname, count(*) AS appearances, avg(r.gameloops / 16.0) AS avg_seconds
+FROM picks p JOIN first_replay r USING (replayid)
+WHERE r.mapname IS NOT NULL AND r.gameloops IS NOT NULL GROUP BY ALL"""
+
+_DECIDED_TEAMS_SQL = _PARTICIPANTS + """,
+results AS (
+  SELECT replayid, team, bool_or(gameresult = 1) AS won, bool_or(gameresult = 2) AS lost
+  FROM participant_facts GROUP BY ALL
+),
+team_heroes AS (SELECT DISTINCT replayid, team, heroname FROM generalstats),
+decided AS (
+  SELECT t.replayid, t.team, t.heroname, coalesce(r.won, false) AS won
+  FROM team_heroes t JOIN results r USING (replayid, team)
+  WHERE coalesce(r.won, false) OR coalesce(r.lost, false)
+)"""
+
+HERO_PAIR_SYNERGY_SQL = "WITH " + _DECIDED_TEAMS_SQL + """
+SELECT a.heroname AS hero_a, b.heroname AS hero_b, count(*) AS games,
+       count(*) FILTER (WHERE a.won) AS wins,
+       (count(*) FILTER (WHERE a.won))::DOUBLE / count(*) AS winrate
+FROM decided a JOIN decided b ON a.replayid = b.replayid AND a.team = b.team AND a.heroname < b.heroname
+GROUP BY ALL"""
+
+HERO_MATCHUPS_SQL = "WITH " + _DECIDED_TEAMS_SQL + """
+SELECT a.heroname AS hero, b.heroname AS opponent, count(*) AS games,
+       count(*) FILTER (WHERE a.won) AS wins,
+       (count(*) FILTER (WHERE a.won))::DOUBLE / count(*) AS winrate
+FROM decided a JOIN team_heroes b ON a.replayid = b.replayid AND a.team <> b.team
+GROUP BY ALL"""
+
+HERO_MAP_WINRATE_BY_VERSION_SQL = "WITH " + _REPLAYS + ", " + _PARTICIPANTS + """,
+decided AS (SELECT DISTINCT replayid, team, lower(heroname) AS heroname, gameresult FROM participant_facts WHERE gameresult IN (1, 2)),
+facts AS (SELECT DISTINCT replayid, mapname, gameversion FROM replay_facts WHERE mapname IS NOT NULL AND gameversion IS NOT NULL)
+SELECT d.heroname, f.mapname, f.gameversion, count(*) AS games,
+       count(*) FILTER (WHERE d.gameresult = 1) AS wins,
+       (count(*) FILTER (WHERE d.gameresult = 1))::DOUBLE / count(*) AS winrate
+FROM decided d JOIN facts f USING (replayid) GROUP BY ALL"""
+
+PLAYER_RENAME_HISTORY_SQL = "WITH " + _REPLAYS + ", " + _PARTICIPANTS + """,
+seen AS (
+  SELECT p.replayid, p.toonhandle, p.battletag, r.match_date
+  FROM participant_facts p JOIN replay_facts r USING (replayid)
+  WHERE p.toonhandle IS NOT NULL AND p.battletag IS NOT NULL AND r.match_date IS NOT NULL
+),
+per_tag AS (
+  SELECT toonhandle, battletag, min(match_date) AS first_seen, max(match_date) AS last_seen,
+         count(DISTINCT replayid) AS n_games
+  FROM seen GROUP BY ALL
+)
+SELECT * FROM per_tag
+WHERE toonhandle IN (SELECT toonhandle FROM per_tag GROUP BY 1 HAVING count(*) >= 2)"""
+
+MAP_GAMETYPE_MIX_SQL = "WITH " + _REPLAYS + """
+SELECT CAST(date_trunc('month', match_date) AS DATE) AS month,
+       regexp_replace(mapname, '^\\s+|\\s+$', '', 'g') AS mapname, gametype, count(*) AS n_matches
+FROM first_replay WHERE match_date IS NOT NULL GROUP BY ALL"""

@@ -152,3 +152,60 @@ def resolve_player_ids(rows: DataFrame, lookup: DataFrame) -> DataFrame:
         .withColumn("player_id", F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")))
         .drop("_bt", "_th")
     )
+
+
+# Reference SQL (DuckDB) for the parsed match documents, used as a CTE by the reference
+# queries of the reports: same rules as parse_replays, written independently.
+REPLAY_FACTS_SQL = r"""
+replay_facts AS (
+  SELECT replayid, updated_at,
+         json_extract_string(doc, '$.mapName') AS mapname,
+         json_extract_string(doc, '$.gameType') AS gametype,
+         CASE WHEN json_type(doc, '$.gameLoops') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, '$.gameLoops') AS INTEGER)
+              WHEN json_type(doc, '$.gameLoops') = 'VARCHAR' AND regexp_full_match(json_extract_string(doc, '$.gameLoops'), '[0-9]+')
+                   THEN TRY_CAST(json_extract_string(doc, '$.gameLoops') AS INTEGER) END AS gameloops,
+         CASE WHEN json_type(doc, '$.gameVersion') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, '$.gameVersion') AS INTEGER)
+              WHEN json_type(doc, '$.gameVersion') = 'VARCHAR' AND regexp_full_match(json_extract_string(doc, '$.gameVersion'), '[0-9]+')
+                   THEN TRY_CAST(json_extract_string(doc, '$.gameVersion') AS INTEGER) END AS gameversion,
+         CASE WHEN regexp_matches(json_extract_string(doc, '$.startTime'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN TRY_CAST(regexp_extract(json_extract_string(doc, '$.startTime'), '^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)', 1)
+                   || ' ' || regexp_extract(json_extract_string(doc, '$.startTime'), '^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)', 2) AS TIMESTAMP) END AS match_date
+  FROM replayinfo
+  WHERE doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+),
+first_replay AS (
+  SELECT replayid, arg_min(mapname, updated_at) AS mapname, arg_min(gametype, updated_at) AS gametype,
+         arg_min(gameloops, updated_at) AS gameloops, arg_min(gameversion, updated_at) AS gameversion,
+         arg_min(match_date, updated_at) AS match_date
+  FROM replay_facts GROUP BY replayid
+)"""
+
+# Reference SQL (DuckDB) for the parsed participant documents.
+PARTICIPANT_FACTS_SQL = r"""
+participant_facts AS (
+  SELECT replayid, team, heroname,
+         json_extract_string(doc, '$.toonHandle') AS toonhandle,
+         json_extract_string(doc, '$.name') AS name,
+         json_extract_string(doc, '$.battleTag') AS battletag,
+         CASE WHEN json_type(doc, '$.gameResult') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, '$.gameResult') AS SMALLINT)
+              WHEN json_type(doc, '$.gameResult') = 'VARCHAR' AND regexp_full_match(json_extract_string(doc, '$.gameResult'), '[0-9]+')
+                   THEN TRY_CAST(json_extract_string(doc, '$.gameResult') AS SMALLINT) END AS gameresult
+  FROM players
+  WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+)"""
+
+REPLAY_ENRICHMENT_SQL = "WITH " + REPLAY_FACTS_SQL + """
+SELECT replayid, updated_at, mapname, gametype, gameloops, gameversion, match_date FROM replay_facts"""
+
+PARTICIPANT_PARSE_SQL = "WITH " + PARTICIPANT_FACTS_SQL + """
+SELECT replayid, team, heroname, toonhandle, name, battletag, gameresult FROM participant_facts"""
+
+LATEST_REPLAY_PARSE_SQL = """
+SELECT replayid, arg_max(updated_at, (updated_at, doc IS NOT NULL, doc)) AS updated_at,
+       arg_max(doc, (updated_at, doc IS NOT NULL, doc)) AS doc, count(*) AS n_parses
+FROM replayinfo GROUP BY replayid"""
+
+PLAYER_ID_RESOLUTION_SQL = "WITH " + PARTICIPANT_FACTS_SQL + """
+SELECT p.replayid, p.team, p.heroname, p.toonhandle, p.battletag, coalesce(l.player_id, -1) AS player_id
+FROM participant_facts p
+LEFT JOIN battletag_toonhandle_lookup l ON l.battletag = p.battletag AND l.toonhandle = p.toonhandle"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.functions.json_text import OBJECT_SCHEMA
-from arenastat.operators.enrich import first_parse, parse_participants, parse_replays
+from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL, first_parse, parse_participants, parse_replays
 from arenastat.operators.player_stats import PLAYER_STATS_KEY
 from arenastat.schemas import COLUMN_WIDTHS
 
@@ -161,3 +161,44 @@ def duplicate_match_uploads(replayinfo: DataFrame, players: DataFrame) -> DataFr
         .filter(F.col("n_replays") >= 2)
         .select("match_date", "mapname", "n_replays", "replayids")
     )
+
+
+# Reference SQL (DuckDB) for the checks that SQL states directly.
+REPEATED_STAT_UPLOADS_SQL = """
+SELECT replayid, team, heroname, count(*) AS n_rows,
+       count(DISTINCT doc) + max(CASE WHEN doc IS NULL THEN 1 ELSE 0 END) AS n_docs,
+       min(updated_at) AS first_upload, max(updated_at) AS last_upload,
+       count(DISTINCT CAST(updated_at AS DATE)) AS n_upload_days
+FROM generalstats GROUP BY ALL HAVING count(*) >= 2"""
+
+LOOKUP_DUPLICATE_PAIRS_SQL = """
+SELECT battletag, toonhandle, count(*) AS n_rows, list_sort(list(DISTINCT player_id)) AS player_ids
+FROM battletag_toonhandle_lookup GROUP BY ALL HAVING count(*) >= 2"""
+
+LOOKUP_MISSES_SQL = "WITH " + PARTICIPANT_FACTS_SQL + """,
+pairs AS (
+  SELECT toonhandle, battletag, count(*) AS n_rows FROM participant_facts
+  WHERE toonhandle IS NOT NULL GROUP BY ALL
+)
+SELECT p.toonhandle, p.battletag, p.n_rows,
+       EXISTS (SELECT 1 FROM battletag_toonhandle_lookup l WHERE l.toonhandle = p.toonhandle
+               AND (p.battletag IS NULL OR l.battletag <> p.battletag)) AS handle_known,
+       EXISTS (SELECT 1 FROM battletag_toonhandle_lookup l WHERE l.toonhandle = p.toonhandle
+               AND lower(l.battletag) = lower(p.battletag)) AS case_only
+FROM pairs p
+WHERE NOT EXISTS (SELECT 1 FROM battletag_toonhandle_lookup l
+                  WHERE l.toonhandle = p.toonhandle AND l.battletag = p.battletag)"""
+
+RAW_DOCUMENT_QUARANTINE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS source, replayid, {team} AS team, {hero} AS heroname, {stamp} AS updated_at,
+       CASE WHEN doc IS NULL THEN 'null' WHEN NOT json_valid(doc) THEN 'malformed' ELSE 'not_object' END AS problem,
+       length(doc)::INTEGER AS doc_chars
+FROM {name} WHERE doc IS NULL OR NOT json_valid(doc) OR json_type(doc) <> 'OBJECT'"""
+    for name, team, hero, stamp in (
+        ("generalstats", "team", "heroname", "updated_at"),
+        ("replayinfo", "NULL::SMALLINT", "NULL::VARCHAR", "updated_at"),
+        ("players", "team", "heroname", "NULL::TIMESTAMP"),
+        ("teamgeneralstats", "team", "NULL::VARCHAR", "NULL::TIMESTAMP"),
+    )
+)

@@ -219,3 +219,15 @@ def untracked_metric_keys(generalstats: DataFrame) -> DataFrame:
             F.count_if(F.col("_e.valid")).alias("n_digit_values"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the day slice of the default report day and the lost stamps.
+UPLOAD_DAY_SLICE_SQL = """
+SELECT replayid, team, heroname, updated_at, doc FROM generalstats
+WHERE updated_at BETWEEN TIMESTAMP '2026-03-26 00:00:00' AND TIMESTAMP '2026-03-26 23:59:59.999'"""
+
+UPLOADS_IN_NO_DAY_SQL = """
+SELECT CAST(updated_at AS DATE) AS upload_day, count(*) AS lost_rows, count(DISTINCT replayid) AS lost_replays
+FROM generalstats
+WHERE updated_at > CAST(CAST(updated_at AS DATE) AS TIMESTAMP) + INTERVAL 86399999 MILLISECOND
+GROUP BY 1"""
