@@ -185,3 +185,109 @@ def fold_player_day_facts(batches: DataFrame) -> DataFrame:
         )
         .select(*PLAYER_DAY_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB) for the player pipeline, written from the table rules rather
+# than from the DataFrame code.  {day_filter} selects the upload days of the run.
+_METRIC_ROWS_SQL = r"""
+sliced AS (
+  SELECT row_number() OVER () AS rid, replayid, team, heroname, updated_at, doc,
+         CAST(updated_at AS DATE) AS process_date
+  FROM generalstats
+  WHERE {day_filter}
+    AND updated_at <= CAST(CAST(updated_at AS DATE) AS TIMESTAMP) + INTERVAL 86399999 MILLISECOND
+    AND doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+),
+entries AS (
+  SELECT s.rid, s.replayid, s.team, s.heroname, s.updated_at, s.process_date, e.key, e.id,
+         CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' ELSE CAST(e.value AS VARCHAR) END AS txt
+  FROM sliced s, json_each(s.doc) e
+  WHERE lower(e.key) IN ({tracked})
+),
+last_entries AS (
+  SELECT * FROM entries
+  QUALIFY row_number() OVER (PARTITION BY rid, key ORDER BY id DESC) = 1
+),
+metric_rows AS (
+  SELECT replayid, team, heroname, updated_at, process_date, lower(key) AS metric, CAST(txt AS BIGINT) AS value
+  FROM last_entries
+  WHERE regexp_full_match(txt, '[0-9]+') AND length(ltrim(txt, '0')) <= 10
+    AND TRY_CAST(txt AS BIGINT) < 2147483647
+)"""
+
+
+def _tracked_list() -> str:
+    from arenastat.schemas import TRACKED_METRICS
+
+    return ", ".join(f"'{m}'" for m in TRACKED_METRICS)
+
+
+def metric_rows_sql(day_filter: str) -> str:
+    """CTE text ``sliced, entries, last_entries, metric_rows`` for the given day filter."""
+    return _METRIC_ROWS_SQL.replace("{day_filter}", day_filter).replace("{tracked}", _tracked_list())
+
+
+def _day(ds: str) -> str:
+    return f"updated_at BETWEEN TIMESTAMP '{ds} 00:00:00' AND TIMESTAMP '{ds} 23:59:59.999'"
+
+
+def player_stats_batches_sql(day_filter: str) -> str:
+    """Reference SQL of the daily player stats batches of the selected upload days."""
+    from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL, REPLAY_FACTS_SQL
+
+    return "WITH " + metric_rows_sql(day_filter) + ", " + REPLAY_FACTS_SQL + ", " + PARTICIPANT_FACTS_SQL + """,
+base AS (
+  SELECT m.process_date, m.heroname, r.mapname, r.match_date, r.gameversion, r.gametype, r.gameloops,
+         p.toonhandle, p.name, p.battletag, p.gameresult, m.metric, m.value
+  FROM metric_rows m JOIN replay_facts r USING (replayid) JOIN participant_facts p USING (replayid, team, heroname)
+),
+outcomes AS (
+  SELECT DISTINCT process_date, heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, gameresult FROM base
+),
+long_rows AS (
+  SELECT process_date, heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, metric, value FROM base
+  UNION ALL
+  SELECT process_date, heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, o.metric, o.value
+  FROM outcomes, LATERAL (VALUES
+      ('match_won', CASE WHEN gameresult = 1 THEN 1 ELSE 0 END),
+      ('match_lost', CASE WHEN gameresult = 2 THEN 1 ELSE 0 END),
+      ('match_undecided', CASE WHEN gameresult IS NOT NULL AND gameresult NOT IN (1, 2) THEN 1 ELSE 0 END)) o(metric, value)
+  UNION ALL
+  SELECT process_date, heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, 'match_duration',
+         CASE WHEN count(gameloops) > 0 THEN
+           ((200 * sum(gameloops)::HUGEINT + 16 * count(gameloops)) // (32 * count(gameloops)) + 50) // 100 END
+  FROM base GROUP BY process_date, heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag
+),
+resolved AS (
+  SELECT x.*, coalesce(l.player_id, -1) AS player_id
+  FROM long_rows x LEFT JOIN battletag_toonhandle_lookup l ON l.battletag = x.battletag AND l.toonhandle = x.toonhandle
+)
+SELECT match_date, player_id, toonhandle, battletag, name, mapname, gameversion, gametype, heroname, metric,
+       CAST(sum(value) AS BIGINT) AS value, count(*) AS games, process_date
+FROM resolved
+GROUP BY process_date, match_date, player_id, toonhandle, battletag, name, mapname, gameversion, gametype, heroname, metric"""
+
+
+def player_stats_history_sql(day_filter: str = "TRUE") -> str:
+    """Reference SQL of the published player stats table over the selected upload days."""
+    return "WITH batches AS (" + player_stats_batches_sql(day_filter) + """),
+collapsed AS (
+  SELECT process_date, match_date, player_id, toonhandle, name, mapname, gameversion, gametype, heroname, metric,
+         sum(value) AS value, sum(games) AS games, max(battletag) AS battletag
+  FROM batches GROUP BY ALL
+)
+SELECT match_date, player_id, toonhandle, arg_min(battletag, process_date) AS battletag, name, mapname, gameversion,
+       gametype, heroname, metric, CAST(sum(value) AS BIGINT) AS value, CAST(sum(games) AS BIGINT) AS games,
+       min(process_date) AS process_date
+FROM collapsed
+WHERE match_date IS NOT NULL AND player_id IS NOT NULL AND toonhandle IS NOT NULL AND name IS NOT NULL
+  AND mapname IS NOT NULL AND gameversion IS NOT NULL AND gametype IS NOT NULL AND heroname IS NOT NULL AND metric IS NOT NULL
+GROUP BY match_date, player_id, toonhandle, name, mapname, gameversion, gametype, heroname, metric"""
+
+
+METRIC_UNPIVOT_SQL = "WITH " + metric_rows_sql(_day("2026-03-26")) + """
+SELECT replayid, team, heroname, updated_at, metric, value FROM metric_rows"""
+
+PLAYER_STATS_DAY_SQL = player_stats_batches_sql(_day("2026-03-26"))
+
+PLAYER_STATS_HISTORY_SQL = player_stats_history_sql()

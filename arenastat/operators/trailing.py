@@ -194,3 +194,49 @@ def daily_series_30(batches: DataFrame, start, end) -> DataFrame:
         games.alias("games_l30"),
         metric.alias("metric_l30"),
     )
+
+
+# Reference SQL (DuckDB) for the trailing snapshots as of 2026-07-01 00:00 over the full
+# player stats table.  {history} is the table's SQL.
+def _window_sql(n: int) -> str:
+    return (
+        "CAST(CAST(match_date - INTERVAL 7 HOUR AS DATE) AS TIMESTAMP) BETWEEN "
+        f"TIMESTAMP '2026-07-01 07:00:00' - INTERVAL {n} DAY AND TIMESTAMP '2026-07-01 07:00:00'"
+    )
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return (
+        f"CAST(CASE WHEN {den} = 0 THEN {num} ELSE (200 * {num}::HUGEINT + {den}) // (2 * {den}) / 100.0 END AS DECIMAL(38,2))"
+    )
+
+
+def hero_trailing_stats_sql(history: str) -> str:
+    sums = ",\n".join(
+        f"CAST(sum(CASE WHEN {_window_sql(n)} THEN coalesce(value, 0) ELSE 0 END) AS BIGINT) AS metric_l{n}, "
+        f"CAST(sum(CASE WHEN {_window_sql(n)} THEN 1 ELSE 0 END) AS BIGINT) AS games_l{n}"
+        for n in WINDOWS
+    )
+    ratios = ", ".join(f"{_ratio_sql(f'metric_l{n}', f'games_l{n}')} AS mpg_l{n}" for n in WINDOWS)
+    return f"""WITH t AS ({history}),
+s AS (SELECT heroname, mapname, metric, {sums} FROM t
+      WHERE heroname IS NOT NULL AND mapname IS NOT NULL AND metric IS NOT NULL GROUP BY ALL)
+SELECT heroname, mapname, metric, {ratios},
+       {", ".join(f"games_l{n}" for n in WINDOWS)}, {", ".join(f"metric_l{n}" for n in WINDOWS)}
+FROM s"""
+
+
+def player_trailing_winrates_sql(history: str) -> str:
+    sums = ",\n".join(
+        f"CAST(sum(CASE WHEN {_window_sql(n)} THEN coalesce(value, 0) ELSE 0 END) AS BIGINT) AS wins_l{n}, "
+        f"CAST(sum(CASE WHEN {_window_sql(n)} THEN 1 ELSE 0 END) AS BIGINT) AS games_l{n}"
+        for n in WINDOWS
+    )
+    ratios = ", ".join(f"{_ratio_sql(f'wins_l{n}', f'games_l{n}')} AS winrate_l{n}" for n in WINDOWS)
+    return f"""WITH t AS ({history}),
+s AS (SELECT toonhandle, heroname, mapname, gametype AS game_type, gameversion, {sums} FROM t
+      WHERE metric = 'match_won' AND toonhandle IS NOT NULL AND heroname IS NOT NULL
+        AND mapname IS NOT NULL AND gametype IS NOT NULL GROUP BY ALL)
+SELECT toonhandle, heroname, mapname, game_type, gameversion, {ratios},
+       {", ".join(f"games_l{n}" for n in WINDOWS)}, {", ".join(f"wins_l{n}" for n in WINDOWS)}
+FROM s"""
