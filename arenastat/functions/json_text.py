@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 OBJECT_SCHEMA = "map<string,string>"
 
 # A key followed by the number literal -0 (not -0.5, -0e1 or -01).
-_NEG_ZERO_KEY = r'"((?:[^"\\]|\\.)*)"\s*:\s*-0(?![0-9.eE])'
+# Possessive quantifiers keep the match linear: no backtracking stack on long strings.
+_NEG_ZERO_KEY = r'"((?:[^"\\]++|\\.)*+)"\s*:\s*-0(?![0-9.eE])'
 
 _DIGITS = r"^[0-9]+\z"
 

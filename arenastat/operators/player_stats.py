@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arenastat.functions.rounding import seconds_from_loops
+
 from arenastat.operators.enrich import resolve_player_ids
 from arenastat.operators.outcomes import APPEARANCE, match_duration, outcome_metrics, participant_outcomes
 
@@ -71,12 +73,87 @@ def long_player_rows(base: DataFrame) -> DataFrame:
     )
 
 
+def _derived_entries(results: Column, null_result: Column, loop_sum: Column, loop_count: Column) -> Column:
+    """Outcome and duration entries of one appearance: (metric, value, games) structs.
+
+    ``results`` holds the appearance's distinct non-null game results and
+    ``null_result`` whether a null result occurred too; each distinct result is one
+    outcome row, so games counts them and the values count the matching ones.
+    """
+    n_results = (F.size(results) + null_result.cast("int")).cast("bigint")
+
+    def count_where(pred) -> Column:
+        return F.size(F.filter(results, pred)).cast("bigint")
+
+    def entry(name: str, value: Column, games: Column) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value.alias("value"), games.alias("games"))
+
+    return F.array(
+        entry("match_won", count_where(lambda r: r == 1), n_results),
+        entry("match_lost", count_where(lambda r: r == 2), n_results),
+        entry("match_undecided", count_where(lambda r: ~r.isin(1, 2)), n_results),
+        entry("match_duration", seconds_from_loops(loop_sum, loop_count), F.lit(1).cast("bigint")),
+    )
+
+
+def appearance_totals(base: DataFrame) -> DataFrame:
+    """Per upload day and appearance: every long row of the day's player stats, pre-summed.
+
+    One pass over the enriched rows serves raw metrics, outcomes and durations.  The
+    first grouping (appearance and metric) is partially aggregated before its shuffle,
+    so a hot group costs no more than any other; the second folds an appearance's at
+    most one-row-per-metric results, a set bounded by the tracked list.
+    """
+    keys = ["process_date", *APPEARANCE]
+    per_metric = base.groupBy(*keys, "metric").agg(
+        F.sum("value").alias("value"),
+        F.count(F.lit(1)).alias("games"),
+        F.sum("gameloops").alias("_loops"),
+        F.count("gameloops").alias("_loops_n"),
+        F.collect_set("gameresult").alias("_results"),
+        F.max(F.col("gameresult").isNull()).alias("_null_result"),
+    )
+    per_appearance = per_metric.groupBy(*keys).agg(
+        F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
+        F.sum("_loops").alias("_loops"),
+        F.sum("_loops_n").alias("_loops_n"),
+        F.array_distinct(F.flatten(F.collect_list("_results"))).alias("_results"),
+        F.max("_null_result").alias("_null_result"),
+    )
+    entries = F.concat(
+        F.col("_raw"),
+        _derived_entries(F.col("_results"), F.col("_null_result"), F.col("_loops"), F.col("_loops_n")),
+    )
+    return per_appearance.select(*keys, F.inline(entries))
+
+
+def _player_id_multiplicity(lookup: DataFrame) -> DataFrame:
+    """Distinct identity-map rows with how often each is stored."""
+    return lookup.groupBy("battletag", "toonhandle", "player_id").agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def player_stats_batches(base: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per upload day, totals per batch grain: value sum and long-row count."""
-    long_rows = resolve_player_ids(long_player_rows(base), lookup)
+    """Per upload day, totals per batch grain: value sum and long-row count.
+
+    Long rows are raw metric rows, outcome rows (once per distinct appearance and
+    result) and duration rows (once per appearance).  k identity-map rows for one
+    account give k copies of its rows, so values and counts are multiplied by the
+    number of stored copies of each (tag, handle, person) row rather than grouped again.
+    """
+    totals = appearance_totals(base)
+    ids = _player_id_multiplicity(lookup).select(
+        F.col("battletag").alias("_bt"), F.col("toonhandle").alias("_th"), "player_id", "_copies"
+    )
+    cond = (F.col("battletag") == F.col("_bt")) & (F.col("toonhandle") == F.col("_th"))
+    copies = F.coalesce(F.col("_copies"), F.lit(1))
     return (
-        long_rows.groupBy("process_date", *PLAYER_STATS_GRAIN)
-        .agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("games"))
+        totals.join(ids, cond, "left")
+        .select(
+            *[c for c in totals.columns if c not in ("value", "games")],
+            F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")).alias("player_id"),
+            (F.col("value") * copies).alias("value"),
+            (F.col("games") * copies).alias("games"),
+        )
         .select(*PLAYER_STATS_COLUMNS)
     )
 

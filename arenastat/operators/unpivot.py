@@ -89,20 +89,44 @@ def with_judged_entries(rows: DataFrame, name: str = "_judged") -> DataFrame:
     return deduped.select(*rows.columns, judged.alias(name))
 
 
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
+
+    Parsing documents is the CPU-heavy step.  A table stored as a few large row
+    groups arrives in fewer partitions than there are cores; large tables arrive in
+    thousands of splits and are left alone, so this adds no shuffle at scale.
+    """
+    target = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
+
+
 def _judged_entries(rows: DataFrame) -> DataFrame:
-    """One row per tracked entry with its verdict: reason NULL when the entry is valid."""
+    """One row per tracked entry with its verdict: reason NULL when the entry is valid.
+
+    Entries are exploded first and judged with plain column expressions, which Spark
+    compiles; the lambda-based last-occurrence pass runs only for the rare documents
+    that repeat a key exactly.
+    """
+    carry = [c for c in rows.columns if c != "doc"]
+    parsed = spread_for_parsing(rows).select(
+        *carry,
+        F.from_json(F.col("doc"), "map<string,string>").alias("_m"),
+        negative_zero_keys(F.col("doc")).alias("_neg_zero"),
+    )
+    keys = F.map_keys(F.col("_m"))
+    entries = F.map_entries(F.col("_m"))
+    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_occurrence(entries))
     # explode_outer keeps the optimizer from inferring a non-empty-array filter, which it
-    # would push below the staging projections and so parse every document again.
+    # would push below the parse and so evaluate the parse twice.
     exploded = (
-        with_judged_entries(rows)
-        .select(*[c for c in rows.columns if c != "doc"], F.explode_outer("_judged").alias("_e"))
-        .filter(F.col("_e").isNotNull())
+        parsed.select(*carry, "_neg_zero", F.explode_outer(unique).alias("_e"))
+        .filter(F.col("_e").isNotNull() & F.lower(F.col("_e.key")).isin(*TRACKED_METRICS))
     )
     return exploded.select(
-        *[c for c in rows.columns if c != "doc"],
+        *carry,
         F.col("_e.key").alias("raw_key"),
         F.col("_e.value").alias("raw_value"),
-        F.col("_e.reason").alias("reason"),
+        _verdict(F.col("_e"), F.col("_neg_zero")).alias("reason"),
     )
 
 
