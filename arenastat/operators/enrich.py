@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arenastat.functions.json_text import OBJECT_SCHEMA, is_digit_text, integer_text
 from arenastat.functions.timeparse import parse_wall_time
+from arenastat.sources.raw import spread_for_parsing
 
 REPLAY_FIELDS = ["mapname", "gametype", "gameloops", "gameversion", "match_date"]
 PARTICIPANT_KEY = ["replayid", "team", "heroname"]
@@ -37,7 +38,7 @@ def parse_replays(replayinfo: DataFrame) -> DataFrame:
     fields = F.from_json(F.col("doc"), OBJECT_SCHEMA)
     doc = F.col("doc")
     return (
-        replayinfo.select("replayid", "updated_at", "doc", fields.alias("_f"))
+        spread_for_parsing(replayinfo).select("replayid", "updated_at", "doc", fields.alias("_f"))
         .filter(F.col("_f").isNotNull())
         .select(
             "replayid",
@@ -114,7 +115,7 @@ def parse_participants(players: DataFrame) -> DataFrame:
     """Account handle, display name, tag and game result of each participant document."""
     doc = F.col("doc")
     return (
-        players.select(*PARTICIPANT_KEY, "doc", F.from_json(doc, OBJECT_SCHEMA).alias("_f"))
+        spread_for_parsing(players).select(*PARTICIPANT_KEY, "doc", F.from_json(doc, OBJECT_SCHEMA).alias("_f"))
         .filter(F.col("_f").isNotNull())
         .select(
             *PARTICIPANT_KEY,

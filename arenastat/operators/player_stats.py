@@ -181,15 +181,18 @@ def fold_player_stats(batches: DataFrame) -> DataFrame:
     """The published player stats table after upserting every batch day in order.
 
     Values and games add up across days; battletag and process_date stay those of the
-    earliest day that wrote the key.  Rows with a null key column are not written.
+    earliest day that wrote the key (that day's greatest battletag, as its batch was
+    collapsed to the key).  Rows with a null key column are not written.  One grouping:
+    the day-by-day upserts reduce to sums and an arg-min over (day, battletag).
     """
-    per_day = collapse_player_stats(batches).filter(key_complete(PLAYER_STATS_KEY))
+    first_writer = F.struct(-F.unix_date("process_date"), F.col("battletag"))
     return (
-        per_day.groupBy(*PLAYER_STATS_KEY)
+        batches.filter(key_complete(PLAYER_STATS_KEY))
+        .groupBy(*PLAYER_STATS_KEY)
         .agg(
             F.sum("value").alias("value"),
             F.sum("games").alias("games"),
-            F.min_by("battletag", "process_date").alias("battletag"),
+            F.max_by("battletag", first_writer).alias("battletag"),
             F.min("process_date").alias("process_date"),
         )
         .select(*PLAYER_STATS_COLUMNS)

@@ -23,6 +23,7 @@ from arenastat.functions.json_text import (
 )
 from arenastat.functions.timeparse import day_bounds, in_no_day
 from arenastat.schemas import TRACKED_METRICS, VALUE_CEILING
+from arenastat.sources.raw import spread_for_parsing
 
 STAT_KEY = ["replayid", "team", "heroname", "updated_at"]
 
@@ -89,17 +90,6 @@ def with_judged_entries(rows: DataFrame, name: str = "_judged") -> DataFrame:
     return deduped.select(*rows.columns, judged.alias(name))
 
 
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
-
-    Parsing documents is the CPU-heavy step.  A table stored as a few large row
-    groups arrives in fewer partitions than there are cores; large tables arrive in
-    thousands of splits and are left alone, so this adds no shuffle at scale.
-    """
-    target = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
-
-
 def _judged_entries(rows: DataFrame) -> DataFrame:
     """One row per tracked entry with its verdict: reason NULL when the entry is valid.
 

@@ -1,5 +1,5 @@
 """Readers for the raw telemetry tables."""
 
-from arenastat.sources.raw import RawTables, load_raw, read_table
+from arenastat.sources.raw import RawTables, load_raw, read_table, spread_for_parsing
 
-__all__ = ["RawTables", "load_raw", "read_table"]
+__all__ = ["RawTables", "load_raw", "read_table", "spread_for_parsing"]
