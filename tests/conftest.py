@@ -1,5 +1,4 @@
 import os
-import shutil
 import tempfile
 
 import pytest
@@ -22,7 +21,6 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-    shutil.rmtree(ck, ignore_errors=True)
 
 
 @pytest.fixture(scope="session")
