@@ -77,3 +77,47 @@ def participant_outcomes(base: DataFrame) -> DataFrame:
         seconds_from_loops(F.sum("gameloops"), F.count("gameloops")).alias("value"),
     )
     return results.unionByName(durations)
+
+
+def _day_base_sql(ds: str) -> str:
+    from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL, REPLAY_FACTS_SQL
+    from arenastat.operators.unpivot import metric_rows_sql
+
+    day = f"updated_at BETWEEN TIMESTAMP '{ds} 00:00:00' AND TIMESTAMP '{ds} 23:59:59.999'"
+    return "WITH " + metric_rows_sql(day) + ", " + REPLAY_FACTS_SQL + ", " + PARTICIPANT_FACTS_SQL + """,
+base AS (
+  SELECT m.replayid, m.team, m.heroname, m.metric, m.value, r.mapname, r.gametype, r.gameloops, r.gameversion,
+         r.match_date, p.toonhandle, p.name, p.battletag, p.gameresult
+  FROM metric_rows m JOIN replay_facts r USING (replayid) JOIN participant_facts p USING (replayid, team, heroname)
+)"""
+
+
+# Reference SQL (DuckDB) of the derived metrics of the default report day.
+METRIC_ROWS_ENRICHED_SQL = _day_base_sql("2026-03-26") + "\nSELECT * FROM base"
+
+OUTCOME_METRICS_SQL = _day_base_sql("2026-03-26") + """,
+d AS (SELECT DISTINCT heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, gameresult FROM base)
+SELECT heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, o.metric, o.value
+FROM d, LATERAL (VALUES
+    ('match_won', CASE WHEN gameresult = 1 THEN 1 ELSE 0 END),
+    ('match_lost', CASE WHEN gameresult = 2 THEN 1 ELSE 0 END),
+    ('match_undecided', CASE WHEN gameresult IS NOT NULL AND gameresult NOT IN (1, 2) THEN 1 ELSE 0 END)) o(metric, value)"""
+
+MATCH_DURATION_SQL = _day_base_sql("2026-03-26") + """
+SELECT heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag, 'match_duration' AS metric,
+       CASE WHEN count(gameloops) > 0 THEN
+         ((200 * sum(gameloops)::HUGEINT + 16 * count(gameloops)) // (32 * count(gameloops)) + 50) // 100 END AS value
+FROM base GROUP BY heroname, mapname, match_date, gameversion, gametype, toonhandle, name, battletag"""
+
+PARTICIPANT_OUTCOMES_SQL = _day_base_sql("2026-03-26") + """,
+d AS (SELECT DISTINCT replayid, team, heroname, gameresult FROM base)
+SELECT replayid, team, heroname, o.metric, o.value
+FROM d, LATERAL (VALUES
+    ('match_won', CASE WHEN gameresult = 1 THEN 1 ELSE 0 END),
+    ('match_lost', CASE WHEN gameresult = 2 THEN 1 ELSE 0 END),
+    ('match_undecided', CASE WHEN gameresult IS NOT NULL AND gameresult NOT IN (1, 2) THEN 1 ELSE 0 END)) o(metric, value)
+UNION ALL
+SELECT replayid, team, heroname, 'match_duration',
+       CASE WHEN count(gameloops) > 0 THEN
+         ((200 * sum(gameloops)::HUGEINT + 16 * count(gameloops)) // (32 * count(gameloops)) + 50) // 100 END
+FROM base GROUP BY replayid, team, heroname"""

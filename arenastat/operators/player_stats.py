@@ -268,45 +268,7 @@ def fold_player_day_facts(batches: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the player pipeline, written from the table rules rather
-# than from the DataFrame code.  {day_filter} selects the upload days of the run.
-_METRIC_ROWS_SQL = r"""
-sliced AS (
-  SELECT row_number() OVER () AS rid, replayid, team, heroname, updated_at, doc,
-         CAST(updated_at AS DATE) AS process_date
-  FROM generalstats
-  WHERE {day_filter}
-    AND updated_at <= CAST(CAST(updated_at AS DATE) AS TIMESTAMP) + INTERVAL 86399999 MILLISECOND
-    AND doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
-),
-entries AS (
-  SELECT s.rid, s.replayid, s.team, s.heroname, s.updated_at, s.process_date, e.key, e.id,
-         CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' ELSE CAST(e.value AS VARCHAR) END AS txt
-  FROM sliced s, json_each(s.doc) e
-  WHERE lower(e.key) IN ({tracked})
-),
-last_entries AS (
-  SELECT * FROM entries
-  QUALIFY row_number() OVER (PARTITION BY rid, key ORDER BY id DESC) = 1
-),
-metric_rows AS (
-  SELECT replayid, team, heroname, updated_at, process_date, lower(key) AS metric, CAST(txt AS BIGINT) AS value
-  FROM last_entries
-  WHERE regexp_full_match(txt, '[0-9]+') AND length(ltrim(txt, '0')) <= 10
-    AND TRY_CAST(txt AS BIGINT) < 2147483647
-)"""
-
-
-def _tracked_list() -> str:
-    from arenastat.schemas import TRACKED_METRICS
-
-    return ", ".join(f"'{m}'" for m in TRACKED_METRICS)
-
-
-def metric_rows_sql(day_filter: str) -> str:
-    """CTE text ``sliced, entries, last_entries, metric_rows`` for the given day filter."""
-    return _METRIC_ROWS_SQL.replace("{day_filter}", day_filter).replace("{tracked}", _tracked_list())
-
-
+# than from the DataFrame code.
 def _day(ds: str) -> str:
     return f"updated_at BETWEEN TIMESTAMP '{ds} 00:00:00' AND TIMESTAMP '{ds} 23:59:59.999'"
 
@@ -314,6 +276,7 @@ def _day(ds: str) -> str:
 def player_stats_batches_sql(day_filter: str) -> str:
     """Reference SQL of the daily player stats batches of the selected upload days."""
     from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL, REPLAY_FACTS_SQL
+    from arenastat.operators.unpivot import metric_rows_sql
 
     return "WITH " + metric_rows_sql(day_filter) + ", " + REPLAY_FACTS_SQL + ", " + PARTICIPANT_FACTS_SQL + """,
 base AS (
@@ -365,9 +328,6 @@ WHERE match_date IS NOT NULL AND player_id IS NOT NULL AND toonhandle IS NOT NUL
 GROUP BY match_date, player_id, toonhandle, name, mapname, gameversion, gametype, heroname, metric"""
 
 
-METRIC_UNPIVOT_SQL = "WITH " + metric_rows_sql(_day("2026-03-26")) + """
-SELECT replayid, team, heroname, updated_at, metric, value FROM metric_rows"""
-
 PLAYER_STATS_DAY_SQL = player_stats_batches_sql(_day("2026-03-26"))
 
 PLAYER_STATS_HISTORY_SQL = player_stats_history_sql()

@@ -245,3 +245,47 @@ SELECT CAST(updated_at AS DATE) AS upload_day, count(*) AS lost_rows, count(DIST
 FROM generalstats
 WHERE updated_at > CAST(CAST(updated_at AS DATE) AS TIMESTAMP) + INTERVAL 86399999 MILLISECOND
 GROUP BY 1"""
+
+
+# Reference SQL (DuckDB) for the long metric rows, written from the table rules rather
+# than from the DataFrame code.  {day_filter} selects the upload days of the run.
+_METRIC_ROWS_SQL = r"""
+sliced AS (
+  SELECT row_number() OVER () AS rid, replayid, team, heroname, updated_at, doc,
+         CAST(updated_at AS DATE) AS process_date
+  FROM generalstats
+  WHERE {day_filter}
+    AND updated_at <= CAST(CAST(updated_at AS DATE) AS TIMESTAMP) + INTERVAL 86399999 MILLISECOND
+    AND doc IS NOT NULL AND json_valid(doc) AND json_type(doc) = 'OBJECT'
+),
+entries AS (
+  SELECT s.rid, s.replayid, s.team, s.heroname, s.updated_at, s.process_date, e.key, e.id,
+         CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' ELSE CAST(e.value AS VARCHAR) END AS txt
+  FROM sliced s, json_each(s.doc) e
+  WHERE lower(e.key) IN ({tracked})
+),
+last_entries AS (
+  SELECT * FROM entries
+  QUALIFY row_number() OVER (PARTITION BY rid, key ORDER BY id DESC) = 1
+),
+metric_rows AS (
+  SELECT replayid, team, heroname, updated_at, process_date, lower(key) AS metric, CAST(txt AS BIGINT) AS value
+  FROM last_entries
+  WHERE regexp_full_match(txt, '[0-9]+') AND length(ltrim(txt, '0')) <= 10
+    AND TRY_CAST(txt AS BIGINT) < 2147483647
+)"""
+
+
+def _tracked_list() -> str:
+    return ", ".join(f"'{m}'" for m in TRACKED_METRICS)
+
+
+def metric_rows_sql(day_filter: str) -> str:
+    """CTE text ``sliced, entries, last_entries, metric_rows`` for the given day filter."""
+    return _METRIC_ROWS_SQL.replace("{day_filter}", day_filter).replace("{tracked}", _tracked_list())
+
+
+METRIC_UNPIVOT_SQL = "WITH " + metric_rows_sql(
+    "updated_at BETWEEN TIMESTAMP '2026-03-26 00:00:00' AND TIMESTAMP '2026-03-26 23:59:59.999'"
+) + """
+SELECT replayid, team, heroname, updated_at, metric, value FROM metric_rows"""
