@@ -10,9 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arenastat.functions.json_text import OBJECT_SCHEMA
 from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL as _PARTICIPANTS
 from arenastat.operators.enrich import REPLAY_FACTS_SQL as _REPLAYS
-from arenastat.operators.enrich import first_parse, parse_participants, parse_replays, resolve_player_ids
+from arenastat.operators.enrich import (
+    first_parse,
+    json_integer,
+    parse_participants,
+    parse_replays,
+    resolve_player_ids,
+)
 
 PICK = ["replayid", "team", "heroname"]
 
@@ -171,6 +178,93 @@ def hero_map_winrate_by_version(players: DataFrame, replayinfo: DataFrame) -> Da
     )
 
 
+def hero_role_winrates(players: DataFrame, replayinfo: DataFrame, heroes: DataFrame) -> DataFrame:
+    """Win rate per hero role, map and game type over decided participants.
+
+    A decided participant (result 1 or 2) counts once per replay, team and lower-cased
+    hero.  Heroes join the hero dimension by lower-cased name; a hero the dimension
+    lacks counts under role ``unknown`` so that no decided game is lost.  The dimension
+    side is a small aggregate, so adaptive execution broadcasts it from its measured size.
+    """
+    decided = (
+        parse_participants(players)
+        .filter(F.col("gameresult").isin(1, 2))
+        .select("replayid", "team", F.lower("heroname").alias("_hero"), "gameresult")
+        .distinct()
+    )
+    roles = heroes.groupBy(F.lower("name").alias("_hero")).agg(F.min("role").alias("role"))
+    facts = (
+        first_parse(parse_replays(replayinfo))
+        .filter(F.col("mapname").isNotNull() & F.col("gametype").isNotNull())
+        .select("replayid", "mapname", "gametype")
+    )
+    return (
+        decided.join(facts, "replayid")
+        .join(roles, "_hero", "left")
+        .groupBy(F.coalesce("role", F.lit("unknown")).alias("role"), "mapname", "gametype")
+        .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("gameresult") == 1).alias("wins"))
+        .withColumn("winrate", (F.col("wins") / F.col("games")).cast("double"))
+    )
+
+
+def team_level_outcomes(teamgeneralstats: DataFrame, players: DataFrame) -> DataFrame:
+    """How often the team with the higher level, or more structure experience, wins.
+
+    Per decided match with exactly one winning and one losing team and a level for both:
+    the level gap between the teams.  Per gap: games, wins of the higher-level team (and
+    its share, undefined at gap 0) and wins of the team with more structure experience.
+    Copies of a team document keep the greatest value of each field.
+    """
+    fields = F.from_json(F.col("doc"), OBJECT_SCHEMA)
+    levels = (
+        teamgeneralstats.select("replayid", "team", "doc", fields.alias("_f"))
+        .filter(F.col("_f").isNotNull())
+        .groupBy("replayid", "team")
+        .agg(
+            F.max(json_integer(F.col("doc"), F.col("_f"), "teamLevel", "int")).alias("level"),
+            F.max(json_integer(F.col("doc"), F.col("_f"), "structureXp", "bigint")).alias("xp"),
+        )
+        .filter(F.col("level").isNotNull())
+    )
+    results = (
+        parse_participants(players)
+        .groupBy("replayid", "team")
+        .agg(
+            F.max(F.col("gameresult") == 1).alias("_won"),
+            F.max(F.col("gameresult") == 2).alias("_lost"),
+        )
+        .filter(F.col("_won") | F.col("_lost"))
+        .select("replayid", "team", F.col("_won").alias("won"))
+    )
+    won = F.col("won")
+    games = (
+        levels.join(results, ["replayid", "team"])
+        .groupBy("replayid")
+        .agg(
+            F.count(F.lit(1)).alias("_teams"),
+            F.count_if(won).alias("_winners"),
+            F.max(F.when(won, F.col("level"))).alias("winner_level"),
+            F.max(F.when(~won, F.col("level"))).alias("loser_level"),
+            F.max(F.when(won, F.col("xp"))).alias("winner_xp"),
+            F.max(F.when(~won, F.col("xp"))).alias("loser_xp"),
+        )
+        .filter((F.col("_teams") == 2) & (F.col("_winners") == 1))
+    )
+    gap = F.abs(F.col("winner_level") - F.col("loser_level"))
+    return (
+        games.groupBy(gap.alias("level_gap"))
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if(F.col("winner_level") > F.col("loser_level")).alias("higher_level_wins"),
+            F.count_if(F.col("winner_xp") > F.col("loser_xp")).alias("more_xp_wins"),
+        )
+        .withColumn(
+            "higher_level_win_rate",
+            F.when(F.col("level_gap") > 0, (F.col("higher_level_wins") / F.col("games")).cast("double")),
+        )
+    )
+
+
 def player_career_totals(table: DataFrame) -> DataFrame:
     """Lifetime metric totals per resolved person over the published player stats table."""
     return (
@@ -322,3 +416,50 @@ MAP_GAMETYPE_MIX_SQL = "WITH " + _REPLAYS + """
 SELECT CAST(date_trunc('month', match_date) AS DATE) AS month,
        regexp_replace(mapname, '^\\s+|\\s+$', '', 'g') AS mapname, gametype, count(*) AS n_matches
 FROM first_replay WHERE match_date IS NOT NULL GROUP BY ALL"""
+
+HERO_ROLE_WINRATES_SQL = "WITH " + _REPLAYS + ", " + _PARTICIPANTS + """,
+decided AS (SELECT DISTINCT replayid, team, lower(heroname) AS hero, gameresult FROM participant_facts WHERE gameresult IN (1, 2)),
+roles AS (SELECT lower(name) AS hero, min(role) AS role FROM heroes GROUP BY 1)
+SELECT coalesce(r.role, 'unknown') AS role, f.mapname, f.gametype, count(*) AS games,
+       count(*) FILTER (WHERE d.gameresult = 1) AS wins,
+       (count(*) FILTER (WHERE d.gameresult = 1))::DOUBLE / count(*) AS winrate
+FROM decided d JOIN first_replay f USING (replayid) LEFT JOIN roles r ON r.hero = d.hero
+WHERE f.mapname IS NOT NULL AND f.gametype IS NOT NULL
+GROUP BY ALL"""
+
+
+def _team_integer_sql(key: str, type_name: str) -> str:
+    path = f"'$.{key}'"
+    return f"""CASE WHEN json_type(doc, {path}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(doc, {path}) AS {type_name})
+              WHEN json_type(doc, {path}) = 'VARCHAR' AND regexp_full_match(json_extract_string(doc, {path}), '[0-9]+')
+                   THEN TRY_CAST(json_extract_string(doc, {path}) AS {type_name}) END"""
+
+
+TEAM_LEVEL_OUTCOMES_SQL = "WITH " + _PARTICIPANTS + """,
+results AS (
+  SELECT replayid, team, bool_or(gameresult = 1) AS won, bool_or(gameresult = 2) AS lost
+  FROM participant_facts GROUP BY ALL
+),
+levels AS (
+  SELECT replayid, team, max(""" + _team_integer_sql("teamLevel", "INTEGER") + """) AS level,
+         max(""" + _team_integer_sql("structureXp", "BIGINT") + """) AS xp
+  FROM teamgeneralstats WHERE json_valid(doc) AND json_type(doc) = 'OBJECT' GROUP BY ALL
+),
+sides AS (
+  SELECT l.replayid, l.level, l.xp, coalesce(r.won, false) AS won
+  FROM levels l JOIN results r USING (replayid, team)
+  WHERE l.level IS NOT NULL AND (coalesce(r.won, false) OR coalesce(r.lost, false))
+),
+games AS (
+  SELECT replayid,
+         max(level) FILTER (WHERE won) AS winner_level, max(level) FILTER (WHERE NOT won) AS loser_level,
+         max(xp) FILTER (WHERE won) AS winner_xp, max(xp) FILTER (WHERE NOT won) AS loser_xp
+  FROM sides GROUP BY replayid
+  HAVING count(*) = 2 AND count(*) FILTER (WHERE won) = 1
+)
+SELECT abs(winner_level - loser_level) AS level_gap, count(*) AS games,
+       count(*) FILTER (WHERE winner_level > loser_level) AS higher_level_wins,
+       count(*) FILTER (WHERE winner_xp > loser_xp) AS more_xp_wins,
+       CASE WHEN abs(winner_level - loser_level) > 0
+            THEN (count(*) FILTER (WHERE winner_level > loser_level))::DOUBLE / count(*) END AS higher_level_win_rate
+FROM games GROUP BY 1"""

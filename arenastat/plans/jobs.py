@@ -310,6 +310,12 @@ def hero_ban_rate(spark: SparkSession, base: str) -> DataFrame:
     return bans.hero_ban_rate(raw.teamgeneralstats, raw.replayinfo, raw.heroes)
 
 
+def ban_pick_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Per hero, game type and version: matches where it was banned, picked or either."""
+    raw = _raw(spark, base)
+    return bans.ban_pick_overlap(raw.teamgeneralstats, raw.generalstats, raw.replayinfo, raw.heroes)
+
+
 # -- activity reports --------------------------------------------------------------
 
 def hero_pick_counts_daily(spark: SparkSession, base: str) -> DataFrame:
@@ -356,6 +362,18 @@ def map_gametype_mix(spark: SparkSession, base: str) -> DataFrame:
     return activity.map_gametype_mix(_raw(spark, base).replayinfo)
 
 
+def hero_role_winrates(spark: SparkSession, base: str) -> DataFrame:
+    """Win rate per hero role, map and game type."""
+    raw = _raw(spark, base)
+    return activity.hero_role_winrates(raw.players, raw.replayinfo, raw.heroes)
+
+
+def team_level_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How often the higher-level team wins, per level gap between the two teams."""
+    raw = _raw(spark, base)
+    return activity.team_level_outcomes(raw.teamgeneralstats, raw.players)
+
+
 # -- data quality ------------------------------------------------------------------
 
 def lookup_misses(spark: SparkSession, base: str) -> DataFrame:
