@@ -27,7 +27,7 @@ APPEARANCE = [
 ]
 
 
-def _outcome_values(result: Column) -> Column:
+def outcome_values(result: Column) -> Column:
     """array of (metric, value) for won / lost / undecided from a game result code."""
     won = F.when(result == 1, 1).otherwise(0).cast("bigint")
     lost = F.when(result == 2, 1).otherwise(0).cast("bigint")
@@ -50,7 +50,7 @@ def outcome_metrics(base: DataFrame) -> DataFrame:
     return (
         base.select(*keys)
         .distinct()
-        .select(*keys, F.inline(_outcome_values(F.col("gameresult"))))
+        .select(*keys, F.inline(outcome_values(F.col("gameresult"))))
         .drop("gameresult")
     )
 
@@ -70,7 +70,7 @@ def participant_outcomes(base: DataFrame) -> DataFrame:
     results = (
         base.select(*who, "gameresult")
         .distinct()
-        .select(*who, F.inline(_outcome_values(F.col("gameresult"))))
+        .select(*who, F.inline(outcome_values(F.col("gameresult"))))
     )
     durations = base.groupBy(*who).agg(
         F.lit("match_duration").alias("metric"),

@@ -16,13 +16,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenastat.functions.rounding import seconds_from_loops
 
-from arenastat.operators.enrich import resolve_player_ids
-from arenastat.operators.outcomes import APPEARANCE, match_duration, outcome_metrics, participant_outcomes
+from arenastat.operators.outcomes import (
+    APPEARANCE,
+    outcome_values,
+    match_duration,
+    outcome_metrics,
+)
 
 # Published key of the player stats table (battletag is not part of it).
 PLAYER_STATS_KEY = [
@@ -200,32 +204,81 @@ def fold_player_stats(batches: DataFrame) -> DataFrame:
 
 
 def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per match day, player, hero, map and metric: value sum and long-row count."""
-    raw = resolve_player_ids(
-        base.select(
-            "process_date", "heroname", "mapname", "gameversion", "gametype", "toonhandle",
-            "battletag", "name", "metric", "match_date", "value",
+    """Per upload day, match day, player, hero, map and metric: value sum and long-row count.
+
+    Long rows are the raw metric rows plus derived rows: per participant (replay, team,
+    hero) its won, lost and undecided values for each distinct game result and its match
+    length, taken once per distinct (appearance, player, metric, value).
+
+    One pass over the enriched rows: they are pre-summed per participant appearance,
+    game result and metric (partial aggregation before the shuffle, so a hot key costs
+    no more than any other), folded into one row per appearance (at most one entry per
+    tracked metric and result), and the participant-wide results and loop totals are
+    spread to the appearances by a window over (replay, team, hero).  The identity map
+    joins once at appearance grain, carrying how often each (tag, handle, person) row
+    is stored, so values and counts are multiplied instead of rows copied.
+    """
+    who = ["process_date", "replayid", "team", "heroname"]
+    attrs = ["mapname", "gameversion", "gametype", "toonhandle", "battletag", "name", "match_date"]
+    appearance = who + attrs
+    per_result = base.groupBy(*appearance, "gameresult", "metric").agg(
+        F.sum("value").alias("value"),
+        F.count(F.lit(1)).alias("games"),
+        F.sum("gameloops").alias("_loops"),
+        F.count("gameloops").alias("_loops_n"),
+    )
+    per_appearance = per_result.groupBy(*appearance).agg(
+        F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
+        F.sum("_loops").alias("_loops"),
+        F.sum("_loops_n").alias("_loops_n"),
+        F.collect_set("gameresult").alias("_results"),
+        F.max(F.col("gameresult").isNull()).alias("_null_result"),
+    )
+    participant = Window.partitionBy(*who)
+    spread = per_appearance.select(
+        *appearance,
+        "_raw",
+        F.sum("_loops").over(participant).alias("_loops"),
+        F.sum("_loops_n").over(participant).alias("_loops_n"),
+        F.array_distinct(F.flatten(F.collect_list("_results").over(participant))).alias("_results"),
+        F.max("_null_result").over(participant).alias("_null_result"),
+    )
+    ids = _player_id_multiplicity(lookup).select(
+        F.col("battletag").alias("_bt"), F.col("toonhandle").alias("_th"), "player_id", "_copies"
+    )
+    cond = (F.col("battletag") == F.col("_bt")) & (F.col("toonhandle") == F.col("_th"))
+    resolved = spread.join(ids, cond, "left").select(
+        *[c for c in spread.columns],
+        F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")).alias("player_id"),
+        F.coalesce(F.col("_copies"), F.lit(1)).alias("_copies"),
+    )
+    results = F.concat(
+        F.transform(F.col("_results"), lambda r: r.cast("int")),
+        F.when(F.col("_null_result"), F.array(F.lit(None).cast("int"))).otherwise(F.array().cast("array<int>")),
+    )
+    derived_entries = F.concat(
+        F.flatten(F.transform(results, outcome_values)),
+        F.array(
+            F.struct(
+                F.lit("match_duration").alias("metric"),
+                seconds_from_loops(F.col("_loops"), F.col("_loops_n")).alias("value"),
+            )
         ),
-        lookup,
     )
-    who = ["process_date", "replayid", "team", "heroname"]
-    facts = base.select(
-        *who, "mapname", "gameversion", "gametype", "toonhandle", "battletag", "name", "match_date"
-    ).distinct()
-    outcome_cols = [
-        "process_date", "heroname", "mapname", "gameversion", "gametype", "value", "metric",
-        "toonhandle", "battletag", "player_id", "name", "match_date",
-    ]
-    derived = (
-        resolve_player_ids(participant_outcomes(base).join(facts, who), lookup)
-        .select(*outcome_cols)
+    out = ["process_date", "heroname", *attrs, "player_id"]
+    raw_rows = resolved.select(*out, "_copies", F.inline("_raw")).select(
+        *out, "metric", (F.col("value") * F.col("_copies")).alias("value"),
+        (F.col("games") * F.col("_copies")).alias("games"),
+    )
+    derived_rows = (
+        resolved.select(*out, F.inline(derived_entries))
         .distinct()
+        .withColumn("games", F.lit(1).cast("bigint"))
     )
-    long_rows = raw.unionByName(derived)
-    return long_rows.groupBy(
+    return raw_rows.unionByName(derived_rows).groupBy(
         "process_date",
         *[F.to_date("match_date").alias("match_date") if c == "match_date" else F.col(c) for c in PLAYER_DAY_LONG_GRAIN],
-    ).agg(F.sum("value").alias("value"), F.count(F.lit(1)).alias("games"))
+    ).agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
 
 
 def player_day_facts_batches(day_long: DataFrame) -> DataFrame:
