@@ -214,7 +214,9 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
     game result and metric (partial aggregation before the shuffle, so a hot key costs
     no more than any other), folded into one row per appearance (at most one entry per
     tracked metric and result), and the participant-wide results and loop totals are
-    spread to the appearances by a window over (replay, team, hero).  The identity map
+    spread to the appearances by a window over (replay, team, hero).  The pre-summed
+    rows are hashed on (replay, team, hero) once, so the fold and the window reuse that
+    partitioning instead of shuffling twice.  The identity map
     joins once at appearance grain, carrying how often each (tag, handle, person) row
     is stored, so values and counts are multiplied instead of rows copied.
     """
@@ -227,7 +229,7 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
         F.sum("gameloops").alias("_loops"),
         F.count("gameloops").alias("_loops_n"),
     )
-    per_appearance = per_result.groupBy(*appearance).agg(
+    per_appearance = per_result.repartition(*who).groupBy(*appearance).agg(
         F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
         F.sum("_loops").alias("_loops"),
         F.sum("_loops_n").alias("_loops_n"),
@@ -266,19 +268,47 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
         ),
     )
     out = ["process_date", "heroname", *attrs, "player_id"]
-    raw_rows = resolved.select(*out, "_copies", F.inline("_raw")).select(
-        *out, "metric", (F.col("value") * F.col("_copies")).alias("value"),
-        (F.col("games") * F.col("_copies")).alias("games"),
+    raw_entries = F.transform(
+        F.col("_raw"),
+        lambda e: F.struct(
+            e["metric"].alias("metric"),
+            (e["value"] * F.col("_copies")).cast("bigint").alias("value"),
+            (e["games"] * F.col("_copies")).cast("bigint").alias("games"),
+            F.lit(False).alias("derived"),
+        ),
+    )
+    tagged_derived = F.transform(
+        derived_entries,
+        lambda e: F.struct(
+            e["metric"].alias("metric"),
+            e["value"].cast("bigint").alias("value"),
+            F.lit(1).cast("bigint").alias("games"),
+            F.lit(True).alias("derived"),
+        ),
+    )
+    rows = resolved.select(*out, F.inline(F.concat(raw_entries, tagged_derived))).withColumn(
+        "match_day", F.to_date("match_date")
     )
-    derived_rows = (
-        resolved.select(*out, F.inline(derived_entries))
-        .distinct()
-        .withColumn("games", F.lit(1).cast("bigint"))
+    grain = ["process_date", *[("match_day" if c == "match_date" else c) for c in PLAYER_DAY_LONG_GRAIN]]
+    # Derived rows count once per distinct (row attributes, metric, value): their value is
+    # part of the first grouping key, raw rows are summed there.  Both groupings run on
+    # one hash partitioning by the output grain, which the first grouping's key contains.
+    derived_value = F.when(F.col("derived"), F.col("value")).alias("_dv")
+    once = (
+        rows.repartition(*grain)
+        .groupBy(*grain, "match_date", "derived", derived_value)
+        .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
+        .select(
+            *grain,
+            F.when(F.col("derived"), F.col("_dv")).otherwise(F.col("value")).alias("value"),
+            F.when(F.col("derived"), F.lit(1).cast("bigint")).otherwise(F.col("games")).alias("games"),
+        )
+    )
+    return (
+        once.groupBy(*grain)
+        .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
+        .withColumnRenamed("match_day", "match_date")
     )
-    return raw_rows.unionByName(derived_rows).groupBy(
-        "process_date",
-        *[F.to_date("match_date").alias("match_date") if c == "match_date" else F.col(c) for c in PLAYER_DAY_LONG_GRAIN],
-    ).agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
 
 
 def player_day_facts_batches(day_long: DataFrame) -> DataFrame:
