@@ -1,100 +1,54 @@
-"""Identity clusters: connected components over accounts, tags and person ids.
+"""Identity clusters: accounts, tags and person ids that belong together.
 
 Nodes are account handles, display tags and person ids; participant rows and identity
-map rows link them.  Components are found by iterated minimum-label propagation on an
-edge DataFrame: every round is one join and one grouping, and the labels are
-checkpointed to the shared checkpoint folder each round so lineage stays short and a
-lost executor only repeats the current round.  The number of rounds is bounded by the
-component diameter (a handful for rename chains), and only one number per round (the
-count of changed labels) reaches the driver.
+map rows link them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arenastat.operators.components import connected_components
 from arenastat.operators.enrich import parse_participants
 
-# Node ids carry their kind so a tag can never collide with a handle of the same text.
-_HANDLE, _TAG, _PERSON = "h:", "t:", "p:"
-# Labels compare handles first: a non-handle label sorts after every handle label.
-_NO_HANDLE = "￿"
-
-
-def identity_edges(players: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Undirected edges (src, dst) between node ids, both directions, distinct."""
-    parts = parse_participants(players).filter(
-        F.col("toonhandle").isNotNull() & F.col("battletag").isNotNull()
-    )
-    one_way = reduce(
-        DataFrame.unionByName,
-        [
-            parts.select(
-                F.concat(F.lit(_HANDLE), "toonhandle").alias("src"), F.concat(F.lit(_TAG), "battletag").alias("dst")
-            ),
-            lookup.select(
-                F.concat(F.lit(_HANDLE), "toonhandle").alias("src"), F.concat(F.lit(_TAG), "battletag").alias("dst")
-            ),
-            lookup.select(
-                F.concat(F.lit(_HANDLE), "toonhandle").alias("src"),
-                F.concat(F.lit(_PERSON), F.col("player_id").cast("string")).alias("dst"),
-            ),
-        ],
-    ).distinct()
-    return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
+# Node ids carry their kind, so a tag never equals a handle of the same text.  Handles
+# sort first, so the smallest node of a component with a handle is its smallest handle.
+_HANDLE, _TAG, _PERSON = "h:", "t:", "u:"
 
-def _initial_label(node):
-    return F.when(node.startswith(_HANDLE), node).otherwise(F.lit(_NO_HANDLE))
 
+def identity_links(players: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Distinct links (a, b) from each account to its tags and persons.
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): label = least handle node id of the node's component."""
-    labels = nodes.select("node", _initial_label(F.col("node")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        updated = best.checkpoint()
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
+    An account without a tag is linked to itself, so that it still forms a cluster.
+    """
+    handle = F.concat(F.lit(_HANDLE), "toonhandle").alias("a")
+    tag = F.concat(F.lit(_TAG), "battletag").alias("b")
+    person = F.concat(F.lit(_PERSON), F.col("player_id").cast("string")).alias("b")
+    parts = parse_participants(players).select("toonhandle", "battletag")
+    known = lookup.select("toonhandle", "battletag", "player_id")
+    pairs = parts.unionByName(known.select("toonhandle", "battletag")).distinct()
+    return (
+        pairs.select(handle, F.coalesce(tag, handle).alias("b"))
+        .unionByName(known.select(handle, person))
+        .filter("a IS NOT NULL AND b IS NOT NULL")
+        .distinct()
+    )
 
 
 def identity_clusters(players: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per distinct account handle: its cluster id, cluster size and person-id count."""
-    handles = reduce(
-        DataFrame.unionByName,
-        [
-            parse_participants(players).filter(F.col("toonhandle").isNotNull()).select("toonhandle"),
-            lookup.select("toonhandle"),
-        ],
-    ).distinct().select(F.concat(F.lit(_HANDLE), "toonhandle").alias("node"))
-    edges = identity_edges(players, lookup)
-    nodes = handles.unionByName(edges.select(F.col("src").alias("node"))).distinct()
-    labels = connected_labels(nodes, edges)
-    sizes = labels.groupBy("label").agg(
+    labels = connected_components(identity_links(players, lookup), "a", "b")
+    sizes = labels.groupBy("component").agg(
         F.count_if(F.col("node").startswith(_HANDLE)).alias("cluster_size"),
         F.count_if(F.col("node").startswith(_PERSON)).alias("n_player_ids"),
     )
     return (
         labels.filter(F.col("node").startswith(_HANDLE))
-        .join(sizes, "label")
+        .join(sizes, "component")
         .select(
             F.expr(f"substring(node, {len(_HANDLE) + 1})").alias("toonhandle"),
-            F.expr(f"substring(label, {len(_HANDLE) + 1})").alias("cluster_id"),
+            F.expr(f"substring(component, {len(_HANDLE) + 1})").alias("cluster_id"),
             "cluster_size",
             "n_player_ids",
         )
