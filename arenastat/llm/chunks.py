@@ -65,6 +65,7 @@ def compare(sent: DataFrame, judge: Callable[[np.ndarray, np.ndarray], np.ndarra
     """Apply judge(keys, extra) to all entries of each hash range; it returns a byte for each."""
 
     def one_range(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")  # rows come in any order, and judge may go by it
         keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
         extra = np.concatenate([np.frombuffer(x, kind) for x in table["extra"].to_pylist()])
         found = judge(np.concatenate(keys), extra).astype(np.uint8)
