@@ -3,8 +3,9 @@
 MinHash with odd sketches.  Every document gets MinHash samples; bands of them find
 candidates, and all of them are folded into a small bitmap of parities.  The population count
 of two bitmaps' XOR tells how many samples differ, which is precise for high similarities, so
-most candidates below the threshold go without a look at their texts.  The others are
-confirmed on their full shingle sets.
+most candidates below the threshold go without a look at their texts.  A larger bitmap folds
+the whole set the same way and bounds the number of shingles that differ.  Candidates that
+pass are confirmed on their full shingle sets.
 
 A group of n copies doesn't cost n * n pairs.  Documents with equal sets count as one.  In
 each band bucket, all members are first compared with its most connected one.  Only members
@@ -18,14 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.llm.hashing import U, mix, seeds, slices, text_buffers, words
 from arenastat.operators.components import connected_components
 from arenastat.session import checkpoint_root
 
-SAMPLES, ROWS_PER_BAND, SKETCH_BITS = 128, 4, 256
+SAMPLES, ROWS_PER_BAND, SKETCH_BITS, SET_BITS = 128, 4, 256, 2048
 _SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 _FACTORS = seeds(SAMPLES, 1) | U(1)
 
@@ -73,16 +74,21 @@ def _signatures(ids: pa.Array, text: pa.Array, size: int) -> Iterator[pa.RecordB
         place = mix(least + seeds(SAMPLES, 4)) % U(SKETCH_BITS)
         bit = U(1) << (place & U(63))
         sketch = [np.bitwise_xor.reduce(np.where(place >> U(6) == i, bit, U(0)), axis=1) for i in range(len(_SKETCH))]
-        ends = np.arange(b - a + 1, dtype=np.int32) * bands.shape[1]
+        folded = np.bincount(owner * SET_BITS + (found % U(SET_BITS)).astype(np.int64), minlength=(b - a) * SET_BITS)
+        parity = np.packbits((folded & 1).astype(np.uint8)).view(np.int64)
+        lists = lambda flat: pa.ListArray.from_arrays(
+            pa.array(np.arange(b - a + 1, dtype=np.int32) * (len(flat) // (b - a))), pa.array(flat)
+        )
         yield pa.RecordBatch.from_arrays(
             [
                 ids[a:b],
                 pa.array(count),
                 *(pa.array(x.view(np.int64)) for x in sums),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64))),
+                lists(bands.ravel().view(np.int64)),
+                lists(parity),
                 *(pa.array(x.view(np.int64)) for x in sketch),
             ],
-            names=["id", "n_shingles", "set1", "set2", "bands", *_SKETCH],
+            names=["id", "n_shingles", "set1", "set2", "bands", "parity", *_SKETCH],
         )
 
 
@@ -99,22 +105,35 @@ def differing_bits(percent: int, loss: float = 1e-7) -> int:
     return math.ceil(mean + 3 * math.sqrt(mean / 2))
 
 
+def _sets_may_match(percent: int) -> Column:
+    """False where the bitmaps of whole sets x and y show that too many shingles differ.
+
+    Shingles that differ flip one bit each, so there are never fewer of them than bits that
+    differ.  The second bound allows for those that cancel out, with 5.5 standard deviations.
+    """
+    most = (F.col("x.n_shingles") + F.col("y.n_shingles")) * ((100 - percent) / (100 + percent))
+    expected = SET_BITS / 2 * (1 - F.exp(most * (-2 / SET_BITS)))
+    load = most * (4 / SET_BITS)
+    spread = F.sqrt(SET_BITS / 4 * (1 - F.exp(-load) * (1 + load)))
+    differ = [F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(SET_BITS // 64)]
+    return sum(differ[1:], differ[0]) <= F.least(most, expected + 5.5 * spread + 1)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for name in ("text_a", "text_b"):
-                data, offsets = text_buffers(batch[name])
-                parts = [(a, *shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], size)) for a, b in slices(offsets)]
-                sets.append([np.concatenate([x[1] + x[0] for x in parts]), np.concatenate([x[2] for x in parts])])
-            row, found = (np.concatenate(x) for x in zip(*sets))
-            order = np.lexsort((found, row))
-            row, found = row[order], found[order]
-            shared = np.bincount(row[1:][(row[1:] == row[:-1]) & (found[1:] == found[:-1])], minlength=batch.num_rows)
-            union = np.bincount(row, minlength=batch.num_rows) - shared
-            yield batch.select(["a", "b"]).filter(pa.array((100 * shared >= percent * union) & (union > 0)))
+            sides = [text_buffers(batch[name]) for name in ("text_a", "text_b")]
+            for i, j in slices(sides[0][1] + sides[1][1]):
+                sets = [shingle_sets(data[at[i] : at[j]], at[i : j + 1] - at[i], size) for data, at in sides]
+                row, found = (np.concatenate(x) for x in zip(*sets))
+                order = np.lexsort((found, row))
+                row, found = row[order], found[order]
+                shared = np.bincount(row[1:][(row[1:] == row[:-1]) & (found[1:] == found[:-1])], minlength=j - i)
+                union = np.bincount(row, minlength=j - i) - shared
+                linked = pa.array((100 * shared >= percent * union) & (union > 0))
+                yield batch.slice(i, j - i).select(["a", "b"]).filter(linked)
 
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
@@ -138,37 +157,45 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
         for batch in batches:
             yield from _signatures(batch["id"], batch["text"], shingle)
 
-    sketches = ", ".join(f"{x} long" for x in _SKETCH)
-    signed = rows.mapInArrow(sign, f"id long, n_shingles long, set1 long, set2 long, bands array<long>, {sketches}").checkpoint()
+    columns = "id long, n_shingles long, set1 long, set2 long, bands array<long>, parity array<long>"
+    signed = rows.mapInArrow(sign, ", ".join([columns, *(f"{x} long" for x in _SKETCH)])).checkpoint()
     same_set = ["n_shingles", "set1", "set2"]
     sets = signed.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set).agg(F.min("id").alias("first"))
 
     firsts = signed.join(sets.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    keyed = firsts.select("id", *_SKETCH, F.explode("bands").alias("band"))
+    keyed = firsts.select("id", F.explode("bands").alias("band"))
     shared = keyed.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = keyed.join(shared, "band").checkpoint()
     reach = members.groupBy("id").agg(F.sum("size").alias("reach"))
     centres = members.join(reach, "id").groupBy("band").agg(F.max_by("id", F.struct("reach", -F.col("id"))).alias("centre"))
     texts = rows.join(reach.select("id"), "id", "left_semi").checkpoint()
+    sketches = signed.select("id", "n_shingles", "parity", *_SKETCH).join(reach.select("id"), "id", "left_semi")
 
     pair = [F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")]
-    limit = differing_bits(percent)
-    differ = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH), F.lit(0))
-    sketch_of = lambda name: firsts.select(F.col("id").alias(name), *_SKETCH)
+    differ = [F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH]
+    may_match = (sum(differ[1:], differ[0]) <= differing_bits(percent)) & _sets_may_match(percent)
     spokes = members.join(centres, "band").filter("id <> centre").select("id", F.col("centre").alias("other")).distinct()
-    near = spokes.join(sketch_of("id").alias("x"), "id").join(sketch_of("other").alias("y"), "other").filter(differ <= limit)
-    links = _similar(near.select(*pair).distinct(), texts, shingle, percent).checkpoint()
+    near = (
+        spokes.join(sketches.alias("x"), "id")
+        .join(sketches.withColumnRenamed("id", "other").alias("y"), "other")
+        .filter(may_match)
+        .select(*pair)
+    )
+    links = _similar(near.distinct(), texts, shingle, percent).checkpoint()
 
     group = connected_components(links, "a", "b").withColumnRenamed("node", "id").checkpoint()
     placed = members.join(group, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = placed.join(centres.withColumnRenamed("centre", "id"), ["band", "id"]).select("band", F.col("component").alias("main"))
-    strays = placed.join(main, "band").filter("component <> main")
+    strays = placed.join(main, "band").filter("component <> main").select("band", "id", "component")
+    others = placed.select("band", "id", "component").join(strays.select("band").distinct(), "band", "left_semi")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
     across = (
-        strays.alias("x")
-        .join(placed.alias("y"), (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & (differ <= limit))
+        strays.join(sketches, "id").alias("x")
+        .join(others.join(sketches, "id").alias("y"), apart & may_match)
         .select(F.col("x.id").alias("id"), F.col("y.id").alias("other"))
+        .select(*pair)
     )
-    more = _similar(across.select(*pair).distinct(), texts, shingle, percent)
+    more = _similar(across.distinct(), texts, shingle, percent)
     group = connected_components(links.unionByName(more), "a", "b")
 
     known = signed.select("id", *same_set).join(sets, same_set, "left")
