@@ -37,6 +37,7 @@ _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]  # A-Z count as a-z
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(_SEPARATORS)] = False
+_IS_LETTER = np.array([c > 127 or chr(c).isalnum() for c in range(256)])
 
 
 class Powers:
@@ -119,15 +120,15 @@ class Words:
         return mix(out), self.text[:n] == self.text[size - 1 :]
 
 
-def words(data: np.ndarray, offsets: np.ndarray, folded: bool = False) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, folded: bool = False, letters: bool = False) -> Words:
     """Words are runs of bytes other than space and the controls 9 to 13.
 
-    folded: A-Z count as a-z in the hashes.
+    folded: A-Z count as a-z in the hashes.  letters: ASCII punctuation separates words too.
     """
     if len(data) == 0:
         none = np.zeros(0, np.int64)
         return Words(none, none, none, np.zeros(0, U))
-    inside = _IS_WORD[data]
+    inside = (_IS_LETTER if letters else _IS_WORD)[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate(([False], inside[:-1])) & ~cut[:-1]
