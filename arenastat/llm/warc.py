@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.session import scratch_path
@@ -30,11 +30,11 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
-def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add shard: ranges of ids that hold about ``shard_bytes`` each, the same on every run."""
+def _shards(pages: DataFrame, shard_bytes: int) -> Column:
+    """The shard of a page: ranges of ids that hold about ``shard_bytes`` each, the same on every run."""
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
-        return pages.withColumn("shard", F.lit(0))
+        return F.lit(0)
     width = (high - low) // _STEPS + 1
     step = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0)).cast("int")
     sizes = {r[0]: r[1] for r in pages.groupBy(step.alias("step")).agg(F.sum(F.col("payload_bytes") + 500)).collect()}  # _STEPS rows at most
@@ -42,7 +42,7 @@ def _sharded(pages: DataFrame, shard_bytes: int) -> DataFrame:
     for i in range(_STEPS):
         shards.append(total // shard_bytes)
         total += sizes.get(i, 0)
-    return pages.withColumn("shard", F.element_at(F.array(*map(F.lit, shards)), step + 1))
+    return F.element_at(F.array(*map(F.lit, shards)), step + 1)
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -73,7 +73,7 @@ def _record(page: dict, date: str) -> bytes:
 def _write_files(folder: str, date: str, file_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        done, shard, number, out = [], None, 0, None
+        done, shard, number, out, known = [], None, 0, None, ()
 
         def close():
             if out is not None:
@@ -84,6 +84,12 @@ def _write_files(folder: str, date: str, file_bytes: int):
 
         for batch in batches:
             for page in batch.to_pylist():
+                same = (page["page_id"], page["payload_digest"])
+                if page["payload_bytes"] is None:
+                    known = (same, page["refers_to"])
+                    continue
+                if known and known[0] == same:
+                    page["refers_to"] = known[1]
                 if page["shard"] != shard or out[3] >= file_bytes:
                     close()
                     number = number + 1 if page["shard"] == shard else 0
@@ -113,7 +119,10 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     store.create_dir(root, recursive=True)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).select(
-        "*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+        "*",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        F.lit(None).cast("long").alias("refers_to"),
     )
     copies = pages.filter(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest").agg(
         F.max("page_id").alias("last"), F.count("*").alias("copies")
@@ -125,9 +134,10 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         .select("page_id", "payload_digest", F.col("last").alias("refers_to"))
         .distinct()
     )
-    records = _sharded(pages, shard_bytes).join(revisits, ["page_id", "payload_digest"], "left")
-    slim = records.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
-    ordered = slim.repartition("shard").sortWithinPartitions("shard", "page_id", "payload_digest", "url")
+    # Rows that say what a page refers to are sorted in before it, which spares joining payloads.
+    shard = _shards(pages, shard_bytes)
+    records = pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard)
+    ordered = records.repartition("shard").sortWithinPartitions("shard", "page_id", "payload_digest", "payload_bytes", "url")
     manifest = ordered.mapInArrow(_write_files(folder, date, file_bytes), "file string, bytes long, records long")
     manifest.write.parquet(f"{folder}/manifest")
 
