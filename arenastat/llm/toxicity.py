@@ -129,17 +129,21 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            w, found = _tokens(*text_buffers(batch["text"]))
-            text, token = np.tile(w.text, len(found)), np.concatenate(found)
-            order = np.lexsort((text, token))
-            text, token = text[order], token[order]
-            new = np.ones(len(order), bool)
-            new[1:] = (text[1:] != text[:-1]) | (token[1:] != token[:-1])
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text[new]].astype(np.int64)
-            tokens, index = np.unique(token[new], return_inverse=True)
-            bad = np.bincount(index, weights=toxic, minlength=len(tokens)).astype(np.int64)
-            fine = np.bincount(index, minlength=len(tokens)) - bad
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(bad), pa.array(fine)], names=["token", "bad", "fine"])
+            data, offsets = text_buffers(batch["text"])
+            labels = batch["toxic"].to_numpy(zero_copy_only=False)
+            for a, b in slices(offsets, 2 << 20):
+                w, found = _tokens(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                text, token = np.tile(w.text, len(found)), np.concatenate(found)
+                order = np.lexsort((text, token))
+                text, token = text[order], token[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (text[1:] != text[:-1]) | (token[1:] != token[:-1])
+                toxic = labels[a:b][text[new]].astype(np.int64)
+                tokens, index = np.unique(token[new], return_inverse=True)
+                bad = np.bincount(index, weights=toxic, minlength=len(tokens)).astype(np.int64)
+                fine = np.bincount(index, minlength=len(tokens)) - bad
+                columns = [pa.array(tokens.view(np.int64)), pa.array(bad), pa.array(fine)]
+                yield pa.RecordBatch.from_arrays(columns, names=["token", "bad", "fine"])
 
     counts = train.mapInArrow(count, "token long, bad long, fine long").groupBy("token").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
     bad_total, fine_total = counts.agg(F.sum("bad"), F.sum("fine")).first()
