@@ -75,12 +75,12 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def slices(offsets: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Ranges of whole texts of about ``limit`` bytes each; a longer text stands alone."""
+def slices(offsets: np.ndarray, limit: int = 1 << 20, texts: int = 1000) -> Iterator[tuple[int, int]]:
+    """Ranges of at most ``texts`` whole texts and ``limit`` bytes; a longer text stands alone."""
     first = 0
     while first < len(offsets) - 1:
         end = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-        end = max(end, first + 1)
+        end = min(max(end, first + 1), first + texts)
         yield first, end
         first = end
 

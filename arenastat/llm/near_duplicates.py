@@ -56,7 +56,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
 
 def _signatures(ids: pa.Array, text: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
     data, offsets = text_buffers(text)
-    for a, b in slices(offsets):
+    for a, b in slices(offsets, texts=400):  # each takes SET_BITS counters for a moment
         owner, found = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], size)
         count = np.bincount(owner, minlength=b - a).astype(np.int64)
         some = np.flatnonzero(count)
