@@ -4,10 +4,8 @@ All of them are built-in Spark expressions (``from_json``, higher-order array
 functions, regular expressions), so they run inside whole-stage code generation with no
 Python worker.
 
-Value text: ``from_json`` into ``map<string,string>`` yields a JSON string's content
-and a number's literal (Jackson prints floats in its own form, e.g. ``1e3`` as
-``1000.0``, which is never all digits).  The one literal it alters that matters here is
-``-0``, printed as ``0``; :func:`negative_zero_keys` recovers it from the raw text.
+Value text: numbers are quoted before parsing, so their text survives as written (``1e3``,
+``12.50``, ``-0``); a JSON string's text is its content.
 """
 
 from __future__ import annotations
@@ -15,21 +13,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OBJECT_SCHEMA = "map<string,string>"
-
-# A key followed by the number literal -0 (not -0.5, -0e1 or -01).
+# A key with its colon, then a number literal that ends the entry.
 # Possessive quantifiers keep the match linear: no backtracking stack on long strings.
-_NEG_ZERO_KEY = r'"((?:[^"\\]++|\\.)*+)"\s*:\s*-0(?![0-9.eE])'
+_KEYED_NUMBER = (
+    r'((?<=[{,]\s{0,8})"(?:[^"\\]++|\\.)*+"\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}])"
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DIGITS = r"^[0-9]+\z"
 
 
+def parse_object(doc: Column) -> Column:
+    """``map<string,string>`` of a JSON object's entries in document order, repeated keys kept.
+
+    NULL when the document is null, malformed or not an object.  It is parsed as the only
+    element of an array, which fails on any text after the object.
+    """
+    quoted = F.regexp_replace(doc, _KEYED_NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>", _STRICT)
+    # The lambda names the parsed array, so that it is worked out once.
+    return F.transform(F.array(parsed), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
+
+
 def object_entries(doc: Column) -> Column:
     """``array<struct<key,value>>`` of a JSON object's entries in document order.
 
     NULL when the document is null, malformed or not an object.  Repeated keys are kept.
     """
-    return F.map_entries(F.from_json(doc, OBJECT_SCHEMA))
+    return F.map_entries(parse_object(doc))
 
 
 def last_occurrence(entries: Column) -> Column:
@@ -45,11 +57,6 @@ def last_occurrence(entries: Column) -> Column:
     return F.when(F.size(F.array_distinct(keys)) == F.size(entries), entries).otherwise(deduped)
 
 
-def negative_zero_keys(doc: Column) -> Column:
-    """Keys (as written, escapes included) whose value is the number literal ``-0``."""
-    return F.regexp_extract_all(doc, F.lit(_NEG_ZERO_KEY), 1)
-
-
 def is_digit_text(text: Column) -> Column:
     """True when the text is one or more ASCII digits and nothing else; NULL text is False."""
     return F.coalesce(text.rlike(_DIGITS), F.lit(False))

@@ -75,7 +75,7 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def slices(offsets: np.ndarray, limit: int = 1 << 20, texts: int = 1000) -> Iterator[tuple[int, int]]:
+def slices(offsets: np.ndarray, limit: int = 1 << 18, texts: int = 1000) -> Iterator[tuple[int, int]]:
     """Ranges of at most ``texts`` whole texts and ``limit`` bytes; a longer text stands alone."""
     first = 0
     while first < len(offsets) - 1:

@@ -115,8 +115,8 @@ def _sets_may_match(percent: int) -> Column:
     expected = SET_BITS / 2 * (1 - F.exp(most * (-2 / SET_BITS)))
     load = most * (4 / SET_BITS)
     spread = F.sqrt(SET_BITS / 4 * (1 - F.exp(-load) * (1 + load)))
-    differ = [F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(SET_BITS // 64)]
-    return sum(differ[1:], differ[0]) <= F.least(most, expected + 5.5 * spread + 1)
+    differ = F.zip_with("x.parity", "y.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(differ, F.lit(0), lambda total, n: total + n) <= F.least(most, expected + 5.5 * spread + 1)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

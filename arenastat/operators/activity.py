@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arenastat.functions.json_text import OBJECT_SCHEMA
+from arenastat.functions.json_text import parse_object
 from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL as _PARTICIPANTS
 from arenastat.operators.enrich import REPLAY_FACTS_SQL as _REPLAYS
 from arenastat.operators.enrich import (
@@ -215,7 +215,7 @@ def team_level_outcomes(teamgeneralstats: DataFrame, players: DataFrame) -> Data
     its share, undefined at gap 0) and wins of the team with more structure experience.
     Copies of a team document keep the greatest value of each field.
     """
-    fields = F.from_json(F.col("doc"), OBJECT_SCHEMA)
+    fields = parse_object(F.col("doc"))
     levels = (
         teamgeneralstats.select("replayid", "team", "doc", fields.alias("_f"))
         .filter(F.col("_f").isNotNull())

@@ -20,6 +20,9 @@ def enriched_rows(
     """Valid metric rows uploaded on days start..end (all days when start is None),
     joined to every parse of their replay and every participant row, with process_date.
     """
-    stats = raw.generalstats if generalstats is None else generalstats
-    metrics = unpivot_metrics(upload_slice(stats, start, end))
-    return enrich_metric_rows(metrics, parse_replays(raw.replayinfo), parse_participants(raw.players))
+    stats = upload_slice(raw.generalstats if generalstats is None else generalstats, start, end)
+    replays, players = raw.replayinfo, raw.players
+    if start is not None:  # parse only the documents of replays that these days uploaded
+        uploaded = stats.select("replayid").distinct()
+        replays, players = (t.join(uploaded, "replayid", "left_semi") for t in (replays, players))
+    return enrich_metric_rows(unpivot_metrics(stats), parse_replays(replays), parse_participants(players))

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.functions.json_text import OBJECT_SCHEMA, is_digit_text, integer_text
+from arenastat.functions.json_text import integer_text, is_digit_text, parse_object
 from arenastat.functions.timeparse import parse_wall_time
-from arenastat.sources.raw import spread_for_parsing
 
 REPLAY_FIELDS = ["mapname", "gametype", "gameloops", "gameversion", "match_date"]
 PARTICIPANT_KEY = ["replayid", "team", "heroname"]
@@ -19,6 +18,11 @@ def _is_json_string(doc: Column, key: str) -> Column:
     return doc.rlike(r'"' + key + r'"\s*:\s*"')
 
 
+def _parsed_once(doc: Column) -> Column:
+    """The document's fields behind a generator, below which no later filter repeats the parse."""
+    return F.explode_outer(F.array(parse_object(doc)))
+
+
 def json_integer(doc: Column, fields: Column, key: str, type_name: str) -> Column:
     """Integer of a field given as a JSON integer or as a digit string; NULL otherwise."""
     text = fields[key]
@@ -35,10 +39,9 @@ def parse_replays(replayinfo: DataFrame) -> DataFrame:
     gameloops and gameversion are integers (JSON number or digit string); match_date is
     the wall-clock start time with any zone suffix ignored.
     """
-    fields = F.from_json(F.col("doc"), OBJECT_SCHEMA)
     doc = F.col("doc")
     return (
-        spread_for_parsing(replayinfo).select("replayid", "updated_at", "doc", fields.alias("_f"))
+        replayinfo.select("replayid", "updated_at", "doc", _parsed_once(doc).alias("_f"))
         .filter(F.col("_f").isNotNull())
         .select(
             "replayid",
@@ -104,7 +107,7 @@ def replay_field_violations(replayinfo: DataFrame) -> DataFrame:
         F.struct(F.lit("startTime").alias("field"), time_problem("startTime").alias("problem")),
     )
     return (
-        replayinfo.select("replayid", "updated_at", "doc", F.from_json(doc, OBJECT_SCHEMA).alias("_f"))
+        replayinfo.select("replayid", "updated_at", "doc", _parsed_once(doc).alias("_f"))
         .filter(f.isNotNull())
         .select("replayid", "updated_at", F.explode(F.filter(checks, lambda c: c["problem"].isNotNull())).alias("_c"))
         .select("replayid", "updated_at", "_c.field", "_c.problem")
@@ -115,7 +118,7 @@ def parse_participants(players: DataFrame) -> DataFrame:
     """Account handle, display name, tag and game result of each participant document."""
     doc = F.col("doc")
     return (
-        spread_for_parsing(players).select(*PARTICIPANT_KEY, "doc", F.from_json(doc, OBJECT_SCHEMA).alias("_f"))
+        players.select(*PARTICIPANT_KEY, "doc", _parsed_once(doc).alias("_f"))
         .filter(F.col("_f").isNotNull())
         .select(
             *PARTICIPANT_KEY,
@@ -130,9 +133,7 @@ def parse_participants(players: DataFrame) -> DataFrame:
 def enrich_metric_rows(metrics: DataFrame, replays: DataFrame, participants: DataFrame) -> DataFrame:
     """Attach match facts (by replayid) and participant facts (by replayid, team, heroname).
 
-    Inner joins: every combination of matching rows is one output row.  Only the
-    replays and participants that the metric rows reference take part; Spark's runtime
-    filters prune the big dimension scans on the join keys.
+    Inner joins: every combination of matching rows is one output row.
     """
     replay_cols = replays.select("replayid", *REPLAY_FIELDS)
     people = participants.select(*PARTICIPANT_KEY, *IDENTITY_FIELDS)

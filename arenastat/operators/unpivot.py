@@ -18,12 +18,11 @@ from arenastat.functions.json_text import (
     digits_at_least,
     is_digit_text,
     last_occurrence,
-    negative_zero_keys,
     object_entries,
+    parse_object,
 )
 from arenastat.functions.timeparse import day_bounds, in_no_day
 from arenastat.schemas import TRACKED_METRICS, VALUE_CEILING
-from arenastat.sources.raw import spread_for_parsing
 
 STAT_KEY = ["replayid", "team", "heroname", "updated_at"]
 
@@ -44,7 +43,7 @@ def upload_slice(
             rows = rows.filter(F.col("updated_at") <= day_bounds(end)[1])
     else:
         lo, hi = day_bounds(start, end)
-        rows = generalstats.filter(F.col("updated_at").between(lo, hi))
+        rows = generalstats.filter(F.col("updated_at").between(lo, hi) & ~in_no_day(F.col("updated_at")))
     return rows.withColumn("process_date", F.to_date("updated_at"))
 
 
@@ -57,11 +56,10 @@ def _tracked(entries: Column) -> Column:
     return F.filter(entries, lambda e: F.lower(e["key"]).isin(*TRACKED_METRICS))
 
 
-def _verdict(entry: Column, neg_zero: Column) -> Column:
+def _verdict(entry: Column) -> Column:
     """NULL for a valid entry, else 'not_digits' or 'too_large'."""
     text = entry["value"]
-    digits = is_digit_text(text) & ~((text == "0") & F.array_contains(neg_zero, entry["key"]))
-    return F.when(~digits, F.lit("not_digits")).when(
+    return F.when(~is_digit_text(text), F.lit("not_digits")).when(
         digits_at_least(text, VALUE_CEILING), F.lit("too_large")
     )
 
@@ -76,7 +74,6 @@ def with_judged_entries(rows: DataFrame, name: str = "_judged") -> DataFrame:
     staged = rows.select(
         "*",
         _tracked(object_entries(F.col("doc"))).alias("_tracked"),
-        negative_zero_keys(F.col("doc")).alias("_neg_zero"),
     )
     deduped = staged.select("*", last_occurrence(F.col("_tracked")).alias("_last"))
     judged = F.transform(
@@ -84,7 +81,7 @@ def with_judged_entries(rows: DataFrame, name: str = "_judged") -> DataFrame:
         lambda e: F.struct(
             e["key"].alias("key"),
             e["value"].alias("value"),
-            _verdict(e, F.col("_neg_zero")).alias("reason"),
+            _verdict(e).alias("reason"),
         ),
     )
     return deduped.select(*rows.columns, judged.alias(name))
@@ -98,25 +95,21 @@ def _judged_entries(rows: DataFrame) -> DataFrame:
     that repeat a key exactly.
     """
     carry = [c for c in rows.columns if c != "doc"]
-    parsed = spread_for_parsing(rows).select(
-        *carry,
-        F.from_json(F.col("doc"), "map<string,string>").alias("_m"),
-        negative_zero_keys(F.col("doc")).alias("_neg_zero"),
-    )
+    parsed = rows.select(*carry, parse_object(F.col("doc")).alias("_m"))
     keys = F.map_keys(F.col("_m"))
     entries = F.map_entries(F.col("_m"))
     unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_occurrence(entries))
     # explode_outer keeps the optimizer from inferring a non-empty-array filter, which it
     # would push below the parse and so evaluate the parse twice.
     exploded = (
-        parsed.select(*carry, "_neg_zero", F.explode_outer(unique).alias("_e"))
+        parsed.select(*carry, F.explode_outer(unique).alias("_e"))
         .filter(F.col("_e").isNotNull() & F.lower(F.col("_e.key")).isin(*TRACKED_METRICS))
     )
     return exploded.select(
         *carry,
         F.col("_e.key").alias("raw_key"),
         F.col("_e.value").alias("raw_value"),
-        _verdict(F.col("_e"), F.col("_neg_zero")).alias("reason"),
+        _verdict(F.col("_e")).alias("reason"),
     )
 
 
@@ -201,12 +194,8 @@ def untracked_metric_keys(generalstats: DataFrame) -> DataFrame:
     Within a document, the first entry of each lower-cased key is flagged, so rows
     holding a key are counted without a distinct over row ids.
     """
-    staged = generalstats.select(
-        object_entries(F.col("doc")).alias("_entries"),
-        negative_zero_keys(F.col("doc")).alias("_neg_zero"),
-    )
+    staged = generalstats.select(object_entries(F.col("doc")).alias("_entries"))
     entries = F.col("_entries")
-    neg_zero = F.col("_neg_zero")
     flagged = F.transform(
         entries,
         lambda e, i: F.struct(
@@ -214,7 +203,6 @@ def untracked_metric_keys(generalstats: DataFrame) -> DataFrame:
             e["key"].alias("raw_key"),
             (
                 is_digit_text(e["value"])
-                & ~((e["value"] == "0") & F.array_contains(neg_zero, e["key"]))
                 & ~digits_at_least(e["value"], VALUE_CEILING)
             ).alias("valid"),
             (

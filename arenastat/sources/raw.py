@@ -41,17 +41,3 @@ def load_raw(spark: SparkSession, base: str) -> RawTables:
         lookup=read_table(spark, base, "battletag_toonhandle_lookup"),
         heroes=read_table(spark, base, "heroes"),
     )
-
-
-def spread_for_parsing(rows: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan yields fewer splits.
-
-    Parsing documents is the CPU-heavy step.  A table stored as a few large row
-    groups arrives in fewer partitions than there are cores; large tables arrive in
-    thousands of splits and are left alone, so this adds no shuffle at scale.
-    Streams are left alone too (each micro-batch is planned on its own).
-    """
-    if rows.isStreaming:
-        return rows
-    target = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(target) if rows.rdd.getNumPartitions() < target else rows
