@@ -19,7 +19,7 @@ _KEYED_NUMBER = (
     r'((?<=[{,]\s{0,8})"(?:[^"\\]++|\\.)*+"\s*+:\s*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}])"
 )
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DIGITS = r"^[0-9]+\z"
 
@@ -31,7 +31,7 @@ def parse_object(doc: Column) -> Column:
     element of an array, which fails on any text after the object.
     """
     quoted = F.regexp_replace(doc, _KEYED_NUMBER, '$1"$2"')
-    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>", _STRICT)
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
     # The lambda names the parsed array, so that it is worked out once.
     return F.transform(F.array(parsed), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.functions.json_text import parse_object
+from arenastat.functions.json_text import STRICT_JSON, parse_object
 from arenastat.operators.enrich import PARTICIPANT_FACTS_SQL, first_parse, parse_participants, parse_replays
 from arenastat.operators.player_stats import PLAYER_STATS_KEY
 from arenastat.schemas import COLUMN_WIDTHS
@@ -115,7 +115,7 @@ def document_problem(doc: Column) -> Column:
     """'null', 'malformed' or 'not_object' for a JSON document held as text; NULL when it is an object."""
     as_object = parse_object(doc)
     # Wrapping a valid JSON value of any kind in an array gives valid JSON; malformed text stays malformed.
-    as_any = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>")
+    as_any = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<string>", STRICT_JSON)
     return (
         F.when(doc.isNull(), F.lit("null"))
         .when(as_object.isNotNull(), F.lit(None).cast("string"))

@@ -101,3 +101,13 @@ COLUMN_WIDTHS = {
     "mapname": 64,
     "heroname": 30,
 }
+
+# Batches of the published player tables, as their day ledgers hold them.
+PLAYER_STATS_BATCH = """
+match_date TIMESTAMP_NTZ, player_id BIGINT, toonhandle STRING, battletag STRING, name STRING,
+mapname STRING, gameversion INT, gametype STRING, heroname STRING, metric STRING, value BIGINT,
+games BIGINT, process_date DATE, run_id STRING"""
+PLAYER_DAY_FACTS_BATCH = """
+player_id BIGINT, toonhandle STRING, battletag STRING, name STRING, mapname STRING,
+gameversion INT, match_date DATE, process_date DATE, heroname STRING, stats MAP<STRING, BIGINT>,
+games BIGINT, gametype STRING, run_id STRING"""

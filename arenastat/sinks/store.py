@@ -2,9 +2,10 @@
 
 Layout under ``root``:
 
-* ``ledger/<table>/process_date=<day>/``: each day's batch, written with dynamic
-  partition overwrite so rerunning a day replaces only that day.
-* ``staging/<table>/process_date=<day>/``: intermediate rows of a day's run.
+* ``ledger/<table>/process_date=<day>/run_id=<run>/``: each day's batch.  Only the latest run
+  recorded as complete counts, so a day that is loaded again replaces the earlier load, even
+  if it has no rows any more, and an interrupted run leaves nothing that readers see.
+* ``staging/<table>/<run>/``: intermediate rows of a run.
 * ``versions/<table>/<version>/``: full versions of snapshot tables.
 * ``manifest/``: one small file per publish listing (table, version) pairs.  A
   version becomes visible only when its manifest file is committed, so a publish of
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
@@ -37,6 +39,11 @@ DAYS_SCHEMA = StructType(
 )
 
 
+def new_run_id() -> str:
+    """A unique id; later ids sort after earlier ones."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
 class TableStore:
     """Published tables under one shared folder."""
 
@@ -44,66 +51,51 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- day ledgers -------------------------------------------------------------
-    def _write_partition(self, df: DataFrame, path: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("process_date")
-            .parquet(path)
-        )
-
-    def write_day(self, table: str, batch: DataFrame) -> None:
-        """Replace the ledger partitions of the days present in ``batch``."""
-        self._write_partition(batch, f"{self.root}/ledger/{table}")
-
-    def ledger_schema(self, table: str) -> StructType:
-        """Schema of a written ledger (partition column last)."""
-        return self.spark.read.parquet(f"{self.root}/ledger/{table}").schema
-
-    def ledger(self, table: str, schema: StructType) -> DataFrame:
-        """All written batches of a table (empty with ``schema`` before the first write)."""
-        path = f"{self.root}/ledger/{table}"
+    def read_folder(self, folder: str, schema) -> DataFrame:
+        """A folder's rows; none if it was never written.  Any other failure is an error."""
         try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
-    def stage_days(self, table: str, rows: DataFrame, days: list[dt.date]) -> DataFrame:
-        """Write the intermediate rows of ``days`` to staging (replacing those days) and read them back."""
-        path = f"{self.root}/staging/{table}"
-        self._write_partition(rows, path)
-        return self.spark.read.schema(rows.schema).parquet(path).filter(F.col("process_date").isin(days))
-
-    def clear_stage_day(self, table: str, ds: dt.date) -> None:
-        """Empty a day's staging partition (an empty overwrite of that partition)."""
-        path = f"{self.root}/staging/{table}/process_date={ds.isoformat()}"
+    # -- day ledgers -------------------------------------------------------------
+    def write_days(self, table: str, batch: DataFrame, run_id: str) -> None:
+        """Write a run's batches; they count once ``mark_done`` records the run."""
+        rows = batch.withColumn("run_id", F.lit(run_id))
+        rows.write.mode("append").partitionBy("process_date", "run_id").parquet(f"{self.root}/ledger/{table}")
+
+    def ledger(self, table: str, schema) -> DataFrame:
+        """The batches of every completed day, each from its latest run."""
+        return self.read_folder(f"ledger/{table}", schema).join(self.done_days(table), ["process_date", "run_id"], "left_semi")
+
+    def stage(self, table: str, rows: DataFrame, run_id: str) -> DataFrame:
+        """Write a run's intermediate rows to staging and read them back."""
+        path = f"{self.root}/staging/{table}/{run_id}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def clear_stage(self, table: str, run_id: str) -> None:
+        """Replace a run's staging rows by an empty table."""
         empty = self.spark.createDataFrame([], StructType([StructField("_cleared", StringType())]))
-        empty.write.mode("overwrite").parquet(path)
+        empty.write.mode("overwrite").parquet(f"{self.root}/staging/{table}/{run_id}")
 
     # -- completed days ----------------------------------------------------------
-    def mark_done(self, table: str, ds: dt.date, run_id: str) -> None:
-        self.spark.createDataFrame([(table, ds, run_id)], DAYS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/days"
-        )
-
-    def mark_done_many(self, table: str, days: list[dt.date], run_id: str) -> None:
-        """Record several days as complete in one committed file."""
+    def mark_done(self, table: str, days: list[dt.date], run_id: str) -> None:
+        """Record a run's days as complete in one committed file."""
         rows = [(table, d, run_id) for d in days]
         self.spark.createDataFrame(rows, DAYS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/days")
 
     def done_days(self, table: str) -> DataFrame:
-        """Days whose load of ``table`` completed (one row per day)."""
-        try:
-            days = self.spark.read.schema(DAYS_SCHEMA).parquet(f"{self.root}/days")
-        except Exception:
-            days = self.spark.createDataFrame([], DAYS_SCHEMA)
-        return days.filter(F.col("table_name") == table).select("process_date").distinct()
+        """(process_date, run_id) of each completed day of ``table``, with its latest run."""
+        days = self.read_folder("days", DAYS_SCHEMA).filter(F.col("table_name") == table)
+        return days.groupBy("process_date").agg(F.max("run_id").alias("run_id"))
 
     # -- snapshots ---------------------------------------------------------------
     def write_version(self, table: str, df: DataFrame) -> str:
         """Write a full table version (invisible until published); returns its id."""
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        version = new_run_id()
         df.write.mode("errorifexists").parquet(f"{self.root}/versions/{table}/{version}")
         return version
 
@@ -119,12 +111,8 @@ class TableStore:
         return self.spark.read.parquet(f"{self.root}/versions/{table}/{version}")
 
     def current_version(self, table: str) -> str | None:
-        try:
-            manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
-        except Exception:
-            return None
         row = (
-            manifest.filter(F.col("table_name") == table)
+            self.read_folder("manifest", MANIFEST_SCHEMA).filter(F.col("table_name") == table)
             .orderBy(F.col("published_at").desc(), F.col("version").desc())
             .select("version")
             .first()
