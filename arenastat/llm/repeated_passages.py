@@ -98,8 +98,8 @@ def _cut(documents: pa.Table, found: pa.Table, stretches: list[int]) -> pa.Table
     edge = np.zeros(len(data) + 1, np.int32)
     np.add.at(edge, w.start[gone], 1)
     np.add.at(edge, until[gone], -1)
-    keep = np.cumsum(edge[:-1]) == 0
-    kept = np.concatenate(([0], np.cumsum(keep)))[offsets].astype(np.int32)
+    keep = np.cumsum(edge[:-1], dtype=np.int32) == 0
+    kept = np.concatenate((np.zeros(1, np.int32), np.cumsum(keep, dtype=np.int32)))[offsets]
     text = pa.StringArray.from_buffers(len(documents), pa.py_buffer(kept), pa.py_buffer(data[keep].tobytes()))
     count = len(documents)
     return pa.table(

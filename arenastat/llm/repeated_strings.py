@@ -141,7 +141,7 @@ def _cut(documents: pa.Table, back: pa.Table, length: int) -> pa.Table:
     edge = np.zeros(len(data) + 1, np.int32)
     np.add.at(edge, np.concatenate((first, at)), 1)
     np.add.at(edge, np.concatenate((last, at)) + length, -1)
-    gone = np.cumsum(edge[:-1]) > 0
+    gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
     starts = gone.copy()
     starts[1:] &= ~gone[:-1]
     starts[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]
@@ -151,7 +151,7 @@ def _cut(documents: pa.Table, back: pa.Table, length: int) -> pa.Table:
     text = np.searchsorted(offsets, begin, "right") - 1
     spans = pa.StructArray.from_arrays([pa.array(begin - offsets[text]), pa.array(end - offsets[text])], ["start", "end"])
     bounds = np.concatenate(([0], np.cumsum(count(starts)))).astype(np.int32)
-    kept = np.concatenate(([0], np.cumsum(~gone)))[offsets].astype(np.int32)
+    kept = np.concatenate((np.zeros(1, np.int32), np.cumsum(~gone, dtype=np.int32)))[offsets]
     return pa.table(
         {
             "id": documents["id"],
