@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from arenastat.operators.enrich import enrich_metric_rows, parse_participants, parse_replays
+from arenastat.operators.enrich import PARTICIPANT_KEY, enrich_metric_rows, parse_participants, parse_replays
 from arenastat.operators.unpivot import unpivot_metrics, upload_slice
 from arenastat.sources.raw import RawTables
 
@@ -16,13 +16,20 @@ def enriched_rows(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     generalstats: DataFrame | None = None,
+    participants_only: bool = False,
 ) -> DataFrame:
     """Valid metric rows uploaded on days start..end (all days when start is None),
     joined to every parse of their replay and every participant row, with process_date.
+
+    participants_only: one row per upload day and participant with a valid metric instead,
+    without the metrics.
     """
     stats = upload_slice(raw.generalstats if generalstats is None else generalstats, start, end)
     replays, players = raw.replayinfo, raw.players
     if start is not None:  # parse only the documents of replays that these days uploaded
         uploaded = stats.select("replayid").distinct()
         replays, players = (t.join(uploaded, "replayid", "left_semi") for t in (replays, players))
-    return enrich_metric_rows(unpivot_metrics(stats), parse_replays(replays), parse_participants(players))
+    metrics = unpivot_metrics(stats)
+    if participants_only:
+        metrics = metrics.select("process_date", *PARTICIPANT_KEY).distinct()
+    return enrich_metric_rows(metrics, parse_replays(replays), parse_participants(players))

@@ -144,7 +144,23 @@ def player_stats_batches(base: DataFrame, lookup: DataFrame) -> DataFrame:
     account give k copies of its rows, so values and counts are multiplied by the
     number of stored copies of each (tag, handle, person) row rather than grouped again.
     """
-    totals = appearance_totals(base)
+    return _per_person(appearance_totals(base), lookup)
+
+
+def match_won_batches(participants: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The match_won rows of ``player_stats_batches``, from participants without their metrics."""
+    result = F.col("gameresult")
+    results = F.size(F.collect_set(result)) + F.max(result.isNull()).cast("int")
+    won = participants.groupBy("process_date", *APPEARANCE).agg(
+        F.lit("match_won").alias("metric"),
+        F.coalesce(F.max((result == 1).cast("bigint")), F.lit(0).cast("bigint")).alias("value"),
+        results.cast("bigint").alias("games"),
+    )
+    return _per_person(won, lookup)
+
+
+def _per_person(totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Totals per appearance with person ids, multiplied by the identity map's stored copies."""
     ids = _player_id_multiplicity(lookup).select(
         F.col("battletag").alias("_bt"), F.col("toonhandle").alias("_th"), "player_id", "_copies"
     )

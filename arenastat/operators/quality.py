@@ -102,7 +102,7 @@ def repeated_stat_uploads(generalstats: DataFrame) -> DataFrame:
         generalstats.groupBy("replayid", "team", "heroname")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            (F.countDistinct("doc") + F.max(F.col("doc").isNull().cast("int"))).cast("bigint").alias("n_docs"),
+            (F.countDistinct(F.sha2("doc", 256)) +F.max(F.col("doc").isNull().cast("int"))).cast("bigint").alias("n_docs"),
             F.min("updated_at").alias("first_upload"),
             F.max("updated_at").alias("last_upload"),
             F.countDistinct(F.to_date("updated_at")).alias("n_upload_days"),

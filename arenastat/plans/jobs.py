@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.functions.timeparse import as_date, as_timestamp
-from arenastat.operators import activity, bans, quality, sketches, trailing
+from arenastat.operators import activity, bans, player_habits, quality, sketches, trailing
 from arenastat.operators.base import enriched_rows
 from arenastat.operators.enrich import (
     enrich_metric_rows,
@@ -40,6 +40,7 @@ from arenastat.operators.player_stats import (
     fold_player_day_facts,
     fold_player_stats,
     key_complete,
+    match_won_batches,
     player_day_facts_batches,
     player_day_long as _player_day_long,
     player_stats_batches,
@@ -240,7 +241,9 @@ def hero_trailing_stats(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) ->
 
 def player_trailing_winrates(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per account, hero, map, game type and version: 30/60/90/180-day win rates."""
-    return trailing.player_trailing_winrates(player_stats_history(spark, base), as_of)
+    raw = _raw(spark, base)
+    won = match_won_batches(enriched_rows(raw, participants_only=True), raw.lookup)
+    return trailing.player_trailing_winrates(fold_player_stats(won), as_of)
 
 
 def player_hero_trailing_stats(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -358,6 +361,18 @@ def player_rename_history(spark: SparkSession, base: str) -> DataFrame:
     return activity.player_rename_history(raw.players, raw.replayinfo)
 
 
+def play_sessions(spark: SparkSession, base: str, gap: int = 30) -> DataFrame:
+    """Each account's sittings: matches with at most ``gap`` minutes between them."""
+    raw = _raw(spark, base)
+    return player_habits.play_sessions(raw.players, raw.replayinfo, gap)
+
+
+def weekly_player_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Of the accounts first seen in a week, the share that plays in each later week."""
+    raw = _raw(spark, base)
+    return player_habits.weekly_player_retention(raw.players, raw.replayinfo)
+
+
 def map_gametype_mix(spark: SparkSession, base: str) -> DataFrame:
     return activity.map_gametype_mix(_raw(spark, base).replayinfo)
 

@@ -57,7 +57,7 @@ def outcome_examples(raw) -> DataFrame:
     )
 
 
-REG_GRID = (0.003, 0.03, 0.3, 3.0)
+REG_GRID = (0.003, 0.03, 0.3, 3.0, 1e6)  # the last leaves only the intercept, the training win share
 
 
 def train_outcome_model(train: DataFrame, seed: int = 7) -> PipelineModel:
