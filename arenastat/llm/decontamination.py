@@ -23,6 +23,7 @@ PIECE = 200  # bytes that are compared at once; longer items are cut into overla
 SHORTEST = 40  # shorter items say too little to prove a leak
 BAND = 64
 BLOCK_BYTES = 2 << 20  # benchmark text that is compared in one pass over the documents
+PAIRS = 1 << 22  # shared q-grams that are held before they are counted
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 
@@ -88,6 +89,27 @@ def banded_alignment(piece: np.ndarray, text: np.ndarray, low: int) -> tuple[int
     return int(cost[best]), min(len(text), len(piece) + low + best)
 
 
+def _count_bands(start: np.ndarray, text: np.ndarray, place: np.ndarray, index: Index, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """(key, count): shared q-grams by text, piece and band of diagonals.
+
+    A text that repeats itself may share very many with a piece that does too, so they are
+    listed and counted PAIRS at a time.
+    """
+    times = index.first[place + 1] - index.first[place]
+    total = np.cumsum(times)
+    keys, counts = [], []
+    for part in np.split(np.arange(len(start)), np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS))):
+        n = times[part]
+        entry = np.repeat(index.first[place[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        half = (np.repeat(start[part], n) - index.at[entry] + PIECE) // (BAND // 2)
+        key = (np.repeat(text[part], n) * len(index.pieces) + index.piece[entry]) * bands + half
+        key, count = np.unique(np.concatenate((key, key + 1)), return_counts=True)  # band b has halves b - 1 and b
+        keys.append(key)
+        counts.append(count)
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(at, weights=np.concatenate(counts))
+
+
 def _leaks(data: np.ndarray, offsets: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, start, end, edits) of each piece found in a few texts."""
     if len(data) < Q or not len(index.grams):
@@ -102,20 +124,21 @@ def _leaks(data: np.ndarray, offsets: np.ndarray, index: Index) -> Iterator[tupl
     start, place, text = start[real], place[real], text[real]
     if not len(start):
         return
-    times = index.first[place + 1] - index.first[place]
-    entry = np.repeat(index.first[place] - np.cumsum(times) + times, times) + np.arange(times.sum())
-    half = (np.repeat(start - offsets[text], times) - index.at[entry] + PIECE) // (BAND // 2)
-    bands = int(half.max()) + 2
-    key = (np.repeat(text, times) * len(index.pieces) + index.piece[entry]) * bands + half
-    key, count = np.unique(np.concatenate((key, key + 1)), return_counts=True)  # band b has halves b - 1 and b
+    bands = (int(np.diff(offsets).max()) + PIECE) // (BAND // 2) + 2
+    key, count = _count_bands(start - offsets[text], text, place, index, bands)
     which = key // bands % len(index.pieces)
     enough = count >= index.needed[which]
+    exact = set()
     for k, piece in zip(key[enough].tolist(), which[enough].tolist()):
         doc, low = k // bands // len(index.pieces), (k % bands - 1) * (BAND // 2) - PIECE
         item, wanted = index.pieces[piece]
+        if (doc, item) in exact:
+            continue
         edits, end = banded_alignment(wanted, data[offsets[doc] : offsets[doc + 1]], low)
         if edits <= edit_budget(len(wanted)):
             yield doc, item, max(0, end - len(wanted)), end, edits
+        if edits == 0:
+            exact.add((doc, item))
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
@@ -132,7 +155,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     A document contains an item when a piece of up to PIECE bytes of it stands in the
     document with at most one edit for every 20 bytes, A-Z counting as a-z.  start and end are
-    bytes of the document around the best such piece.  Documents without a leak have no row.
+    bytes of the document around the best such piece, or the first one without edits.
+    Documents without a leak have no row.
 
     Null and short texts contain nothing; null items and those under SHORTEST bytes are in no
     document.  Repeated documents have a row each, repeated items one.  Extra columns are

@@ -32,6 +32,13 @@ def test_leaks_within_the_edit_budget(spark):
     assert benchmark_leaks(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_texts_that_repeat_themselves(spark):
+    table = spark.createDataFrame([(1, "ab" * 300), (2, "na " * 100)], "item_id long, text string")
+    texts = [(1, "ab" * 100_000), (2, "x" * 50_000), (3, "so " + "na " * 5000)]
+    found = {(r.id, r.item, r.edits) for r in benchmark_leaks(documents(spark, texts), table).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0)}
+
+
 def test_alignment_counts_all_kinds_of_edits():
     import numpy as np
 
