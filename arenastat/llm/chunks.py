@@ -25,13 +25,14 @@ _FOUND = pa.schema([("chunk", pa.int32()), ("bucket", pa.int32()), ("found", pa.
 def in_chunks(documents: DataFrame, id_col: str, text_col: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """(chunk, id, text, rest) rows and the number of chunks; rest holds all other columns.
 
-    The number of chunks follows the bytes of text, which one column scan adds up.
+    The number of chunks follows the bytes of text, which one column scan adds up.  Rows are
+    dealt by id and text, so that rows without an id don't gather in one chunk.
     """
     total = documents.agg(F.sum(F.octet_length(F.col(f"`{text_col}`")))).first()[0] or 0
     count = total // chunk_bytes + 1
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (id_col, text_col)]
     rows = documents.select(
-        F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(count)).cast("int").alias("chunk"),
+        F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")), F.lit(count)).cast("int").alias("chunk"),
         F.col(f"`{id_col}`").cast("long").alias("id"),
         F.col(f"`{text_col}`").alias("text"),
         F.struct(F.lit(1).alias("_"), *others).alias("rest"),
