@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from arenastat.session import checkpoint_root
 
-BLOCK = 20_000  # documents that are rounded in one go
+BLOCK = 2_000  # documents that are rounded in one go
 ADDED = ("size", "source_size", "target", "copies")
 
 
@@ -114,7 +114,7 @@ def mix_sources(sized: DataFrame, targets: DataFrame, most: int = 2) -> DataFram
     number = sizes.groupBy("source").agg(F.sum("documents").alias("documents"))
     tilts = tilts.join(number.withColumnRenamed("source", "n"), F.col("source").eqNullSafe(F.col("n"))).drop("n")
     rate = F.when(F.col("tilt").isNull(), F.lit(float(most))).otherwise(most / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean"))))
-    block = F.pmod(F.xxhash64("id"), F.floor(F.col("documents") / BLOCK) + 1)
+    block = F.pmod(F.xxhash64("id", "size"), F.floor(F.col("documents") / BLOCK) + 1)
     rows = (
         sized.join(tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .select("id", "source", "size", "source_size", "target", rate.alias("rate"), block.alias("block"))
