@@ -49,14 +49,17 @@ def share_out(sources: DataFrame, share: float, most: float) -> DataFrame:
 
 
 def _tilts(sizes: DataFrame, targets: DataFrame, most: float) -> DataFrame:
-    """(source, source_size, target, tilt, mean); the tilt is null where every document is taken fully."""
+    """(source, source_size, target, number, mean, tilt) with the number of documents and their mean size.
+
+    The tilt is null where every document is taken fully.
+    """
     rate = most / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean")))
     words = F.col("documents") * F.col("size")
-    mean = sizes.groupBy("source").agg((F.sum(words) / F.sum("documents")).alias("mean"))
+    mean = sizes.groupBy("source").agg((F.sum(words) / F.sum("documents")).alias("mean"), F.sum("documents").alias("number"))
     state = targets.join(mean.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     open_ = (F.col("target") < F.col("source_size") * most * (1 - 1e-12)) & (F.col("mean") > 0)
     state = state.select(
-        "source", "source_size", "target", "mean",
+        "source", "source_size", "target", "number", "mean",
         F.when(open_, F.lit(0.0)).alias("tilt"), F.lit(-1e3).alias("low"), F.lit(1e3).alias("high"),
     ).checkpoint()
     while True:
@@ -74,12 +77,12 @@ def _tilts(sizes: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         done = F.abs(F.col("got") - F.col("target")) <= 1e-6 * F.col("target") + 1e-6
         tilt = F.when(done | F.col("tilt").isNull(), F.col("tilt")).when(inside, F.col("step")).otherwise((F.col("from") + F.col("to")) / 2)
         state = state.select(
-            "source", "source_size", "target", "mean", tilt.alias("tilt"),
+            "source", "source_size", "target", "number", "mean", tilt.alias("tilt"),
             F.col("from").alias("low"), F.col("to").alias("high"),
             (done | F.col("tilt").isNull() | (F.col("to") - F.col("from") < 1e-9)).alias("done"),
         ).checkpoint()
         if not state.filter("NOT done").head(1):
-            return state.select("source", "source_size", "target", "mean", F.round("tilt", 6).alias("tilt"))
+            return state.select("source", "source_size", "target", "number", "mean", F.round("tilt", 6).alias("tilt"))
         state = state.drop("done")
 
 
@@ -111,10 +114,8 @@ def mix_sources(sized: DataFrame, targets: DataFrame, most: int = 2) -> DataFram
     checkpoint_root(sized.sparkSession)
     sizes = sized.groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint()
     tilts = _tilts(sizes, targets, most)
-    number = sizes.groupBy("source").agg(F.sum("documents").alias("documents"))
-    tilts = tilts.join(number.withColumnRenamed("source", "n"), F.col("source").eqNullSafe(F.col("n"))).drop("n")
     rate = F.when(F.col("tilt").isNull(), F.lit(float(most))).otherwise(most / (1 + F.exp(-F.col("tilt") * F.col("size") / F.col("mean"))))
-    block = F.pmod(F.xxhash64("id", "size"), F.floor(F.col("documents") / BLOCK) + 1)
+    block = F.pmod(F.xxhash64("id", "size"), F.floor(F.col("number") / BLOCK) + 1)
     rows = (
         sized.join(tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .select("id", "source", "size", "source_size", "target", rate.alias("rate"), block.alias("block"))
