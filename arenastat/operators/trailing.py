@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenastat.functions.rounding import ratio_half_up_2
@@ -123,8 +123,6 @@ def top_players_per_hero(winrates: DataFrame, top: int = 10, min_games: int = 20
     The ranking window partitions by hero after the per-account aggregation, so each
     task ranks one hero's qualifying accounts, never the whole table.
     """
-    from pyspark.sql import Window
-
     per_account = (
         winrates.groupBy("heroname", "toonhandle")
         .agg(F.sum("games_l90").cast("bigint").alias("games"), F.sum("wins_l90").cast("bigint").alias("wins"))
@@ -147,10 +145,13 @@ def daily_series_30(batches: DataFrame, start, end) -> DataFrame:
     ``batches`` are daily player stats batches (with ``process_date``).  A table row
     exists at the end of day d once some batch with process_date <= d wrote its key, and
     its value is the sum of those batches.  With as_of = d + 1 day, a row with shifted
-    day s lies in the 30-day window exactly when d is in [s - 1, s + 28].  So each
-    collapsed batch row is copied to the at most 30 days d in
-    [max(process_date, s - 1), s + 28] within the range, and one grouping gives every
-    day's snapshot; no loop over days, no per-day rescans.
+    day s lies in the 30-day window exactly when d is in [s - 1, s + 28].
+
+    Player rows are first summed per hero, map, metric, shifted day and upload day; a table
+    row counts as a game on the first upload day that wrote its key.  Only these sums are
+    copied to the days d in [max(process_date, s - 1), s + 28] within the range.  The earliest
+    sum of each hero, map and metric is copied to all later days, so that a snapshot has its
+    row of zeros when the window is empty.
     """
     from arenastat.functions.timeparse import as_date
     from arenastat.operators.player_stats import PLAYER_STATS_KEY, collapse_player_stats, key_complete
@@ -158,41 +159,37 @@ def daily_series_30(batches: DataFrame, start, end) -> DataFrame:
     first, last = as_date(start), as_date(end)
     lo_probe, hi_probe = window_day_bounds(dt.datetime.combine(first, dt.time()) + dt.timedelta(days=1), 30)
     before, after = (first - lo_probe).days, (hi_probe - first).days  # window = [d - before, d + after]
-    per_day = (
-        collapse_player_stats(batches)
-        .filter(key_complete(PLAYER_STATS_KEY) & (F.col("process_date") <= F.lit(last)))
-        .select(*PLAYER_STATS_KEY, "process_date", F.coalesce("value", F.lit(0)).alias("value"))
-    )
-    day = shifted_day(F.col("match_date"))
-    lo = F.greatest(F.col("process_date"), F.date_sub(day, after), F.lit(first))
-    hi = F.least(F.date_add(day, before), F.lit(last))
-    spread = per_day.select(
-        *PLAYER_STATS_KEY, "value", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("as_of_day")
-    )
-    in_window = (
-        spread.groupBy("as_of_day", *PLAYER_STATS_KEY)
-        .agg(F.sum("value").alias("value"))
-        .groupBy("as_of_day", *HERO_STATS_KEY)
-        .agg(F.sum("value").cast("bigint").alias("metric_l30"), F.count(F.lit(1)).alias("games_l30"))
-    )
-    # Every (hero, map, metric) in the table by day d has a row, zeros when its window is empty.
-    present = (
-        per_day.groupBy(*HERO_STATS_KEY)
-        .agg(F.min("process_date").alias("_since"))
-        .select(
+    written = batches.filter(key_complete(PLAYER_STATS_KEY) & (F.col("process_date") <= F.lit(last)))
+    # Hashed on the table key alone, so that the daily sums and the first day share one shuffle.
+    per_day = collapse_player_stats(written.repartition(*PLAYER_STATS_KEY))
+    first_day = F.min("process_date").over(Window.partitionBy(*PLAYER_STATS_KEY))
+    sums = (
+        per_day.select(
             *HERO_STATS_KEY,
-            F.explode(F.sequence(F.greatest(F.col("_since"), F.lit(first)), F.lit(last))).alias("as_of_day"),
+            "process_date",
+            shifted_day(F.col("match_date")).alias("_day"),
+            F.coalesce("value", F.lit(0)).alias("value"),
+            (F.col("process_date") == first_day).cast("bigint").alias("games"),
         )
-    )
-    joined = present.join(in_window, ["as_of_day", *HERO_STATS_KEY], "left")
-    metric = F.coalesce("metric_l30", F.lit(0).cast("bigint"))
-    games = F.coalesce("games_l30", F.lit(0).cast("bigint"))
-    return joined.select(
+        .groupBy(*HERO_STATS_KEY, "process_date", "_day")
+        .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
+    )
+    lo = F.greatest(F.col("process_date"), F.date_sub("_day", after), F.lit(first))
+    hi = F.least(F.date_add("_day", before), F.lit(last))
+    earliest = F.row_number().over(Window.partitionBy(*HERO_STATS_KEY).orderBy("process_date", "_day")) == 1
+    since = F.sequence(F.greatest(F.col("process_date"), F.lit(first)), F.lit(last))
+    spread = sums.select("*", lo.alias("_lo"), hi.alias("_hi"), earliest.alias("_earliest")).select(
+        "*", F.explode(F.when(F.col("_earliest"), since).when(F.col("_lo") <= F.col("_hi"), F.sequence("_lo", "_hi"))).alias("as_of_day")
+    )
+    inside = F.col("as_of_day").between(F.col("_lo"), F.col("_hi"))
+    total = lambda c: F.sum(F.when(inside, F.col(c)).otherwise(0)).cast("bigint")
+    snapshots = spread.groupBy("as_of_day", *HERO_STATS_KEY).agg(total("value").alias("metric_l30"), total("games").alias("games_l30"))
+    return snapshots.select(
         "as_of_day",
         *HERO_STATS_KEY,
-        ratio_half_up_2(metric, games).alias("mpg_l30"),
-        games.alias("games_l30"),
-        metric.alias("metric_l30"),
+        ratio_half_up_2(F.col("metric_l30"), F.col("games_l30")).alias("mpg_l30"),
+        "games_l30",
+        "metric_l30",
     )
 
 
