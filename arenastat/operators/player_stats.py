@@ -307,12 +307,11 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     grain = ["process_date", *[("match_day" if c == "match_date" else c) for c in PLAYER_DAY_LONG_GRAIN]]
     # Derived rows count once per distinct (row attributes, metric, value): their value is
-    # part of the first grouping key, raw rows are summed there.  Both groupings run on
-    # one hash partitioning by the output grain, which the first grouping's key contains.
+    # part of the first grouping key, raw rows are summed there.  Both groupings sum within
+    # each task before their shuffle, so rows without an account don't gather in one.
     derived_value = F.when(F.col("derived"), F.col("value")).alias("_dv")
     once = (
-        rows.repartition(*grain)
-        .groupBy(*grain, "match_date", "derived", derived_value)
+        rows.groupBy(*grain, "match_date", "derived", derived_value)
         .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
         .select(
             *grain,
