@@ -28,6 +28,7 @@ from arenastat.operators.enrich import first_parse, parse_participants, parse_re
 from arenastat.operators.unpivot import unpivot_metrics, upload_slice
 from arenastat.schemas import TRACKED_METRICS
 from arenastat.session import configure, scratch_path
+from arenastat.sinks.store import new_run_id
 from arenastat.sources.raw import load_raw
 
 FEATURES = tuple(m for m in TRACKED_METRICS if not m.startswith(("wins", "match_")))
@@ -84,17 +85,20 @@ def train_outcome_model(train: DataFrame, seed: int = 7) -> PipelineModel:
 
 
 def match_outcome_model(spark: SparkSession, base: str, cut=dt.date(2026, 5, 1), root: str | None = None) -> DataFrame:
-    """Train on matches before ``cut``, save the model, write and return held-out scores."""
+    """Train on matches before ``cut``, save the model, write and return held-out scores.
+
+    Each run writes to a new folder under ``root``, so earlier models and scores stay.
+    """
     configure(spark)
-    root = (root or scratch_path(spark, "outcome_model")).rstrip("/")
+    root = f"{(root or scratch_path(spark, 'outcome_model')).rstrip('/')}/{new_run_id()}"
     examples = outcome_examples(load_raw(spark, base))
     boundary = F.lit(dt.datetime.combine(as_date(cut), dt.time())).cast("timestamp_ntz")
     train = examples.filter(F.col("match_date") < boundary).persist(StorageLevel.MEMORY_AND_DISK)
     model = train_outcome_model(train)
     train.unpersist()
-    model.write().overwrite().save(f"{root}/model")
+    model.save(f"{root}/model")
     scored = model.transform(examples.filter(F.col("match_date") >= boundary)).select(
         *WHO, vector_to_array("probability")[1].alias("p_win")
     )
-    scored.write.mode("overwrite").parquet(f"{root}/scores")
+    scored.write.parquet(f"{root}/scores")
     return spark.read.parquet(f"{root}/scores")
