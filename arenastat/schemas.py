@@ -111,3 +111,12 @@ PLAYER_DAY_FACTS_BATCH = """
 player_id BIGINT, toonhandle STRING, battletag STRING, name STRING, mapname STRING,
 gameversion INT, match_date DATE, process_date DATE, heroname STRING, stats MAP<STRING, BIGINT>,
 games BIGINT, gametype STRING, run_id STRING"""
+
+# The published player tables.
+PLAYER_STATS_TABLE = PLAYER_STATS_BATCH.replace(", run_id STRING", "")
+PLAYER_DAY_FACTS_TABLE = PLAYER_DAY_FACTS_BATCH.replace(", run_id STRING", "")
+
+# What each loaded day was made from, as arenastat.operators.day_inputs condenses it.
+DAY_INPUTS = """
+replayid STRING, stat_rows DECIMAL(38,0), match_rows DECIMAL(38,0), participant_rows DECIMAL(38,0),
+process_date DATE, run_id STRING"""

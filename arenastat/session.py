@@ -7,12 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job needs for correct results: wall-clock timestamps in UTC and
-# runtime re-planning (skew split, partition coalescing, broadcast of small sides).
+# Settings the jobs rely on: wall-clock timestamps in UTC and runtime re-planning (skew
+# split, partition coalescing, broadcast of small sides).
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Whole texts reach Python in small batches: building large Arrow batches costs far more.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "262144b",
 }
 
 

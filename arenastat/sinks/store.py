@@ -7,6 +7,8 @@ Layout under ``root``:
   if it has no rows any more, and an interrupted run leaves nothing that readers see.
 * ``staging/<table>/<run>/``: intermediate rows of a run.
 * ``versions/<table>/<version>/``: full versions of snapshot tables.
+* ``versions/<table>/<version>/<column>=<value>/``: parts of tables that are replaced in part.
+  The manifest names each part's own version, so untouched parts keep their files.
 * ``manifest/``: one small file per publish listing (table, version) pairs.  A
   version becomes visible only when its manifest file is committed, so a publish of
   several tables is all-or-nothing and readers never see a half-written table.
@@ -93,10 +95,10 @@ class TableStore:
         return days.groupBy("process_date").agg(F.max("run_id").alias("run_id"))
 
     # -- snapshots ---------------------------------------------------------------
-    def write_version(self, table: str, df: DataFrame) -> str:
+    def write_version(self, table: str, df: DataFrame, *parts: str) -> str:
         """Write a full table version (invisible until published); returns its id."""
         version = new_run_id()
-        df.write.mode("errorifexists").parquet(f"{self.root}/versions/{table}/{version}")
+        df.write.partitionBy(*parts).mode("errorifexists").parquet(f"{self.root}/versions/{table}/{version}")
         return version
 
     def publish(self, versions: dict[str, str]) -> None:
@@ -125,3 +127,27 @@ class TableStore:
             return None
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.root}/versions/{table}/{version}")
+
+    # -- tables replaced in part -----------------------------------------------------
+    def write_parts(self, table: str, rows: DataFrame, part, names: list[str]) -> dict[str, str]:
+        """Write the parts ``names`` anew from all their rows; returns what to publish.
+
+        ``part`` is the column that names each row's part.  A part without rows is published as
+        an empty version, so it is gone for readers.
+        """
+        version = self.write_version(table, rows.withColumn("_part", part), "_part")
+        written = self.read_folder(f"versions/{table}/{version}", "_part STRING").distinct()
+        full = {r[0] for r in written.collect()}  # one for each part
+        return {f"{table}/{name}": version if name in full else "" for name in names}
+
+    def read_parts(self, table: str, schema, unpublished: dict[str, str] | None = None) -> DataFrame:
+        """All current parts of a table, with ``unpublished`` versions in place of published ones."""
+        parts = self.read_folder("manifest", MANIFEST_SCHEMA).filter(F.col("table_name").startswith(f"{table}/"))
+        latest = parts.groupBy("table_name").agg(F.max_by("version", F.struct("published_at", "version")).alias("version"))
+        versions = dict(map(tuple, latest.collect())) | (unpublished or {})
+        folders = [
+            f"{self.root}/versions/{table}/{version}/_part={name.removeprefix(table + '/')}"
+            for name, version in sorted(versions.items())
+            if version and name.startswith(f"{table}/")
+        ]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)

@@ -66,3 +66,73 @@ def test_numbers_count_as_written(spark):
     assert [(r.metric, r.value) for r in metric_unpivot(stats, FIRST).collect()] == [("deaths", 0)]
     assert sorted(r.raw_value for r in rejected_metric_values(stats, FIRST).collect()) == ["-0", "12.50", "1e3"]
     assert sorted(str(r[0]) for r in stats.select(document_problem(stats.doc)).collect()) == ["None"] + ["malformed"] * 3
+
+
+def rows_of(table):
+    return sorted(map(str, table.collect()))
+
+
+def test_only_days_with_changed_rows_are_loaded_again(spark):
+    lookup = [("b#1", "t", 7)]
+    other = tuple("r2" if x == "r1" else x for x in MATCH), tuple("r2" if x == "r1" else x for x in PLAYER)
+    second = ("r2", *stat("2026-03-02 12:00:00", 5)[1:])
+    third = ("r3", *stat("2026-03-03 12:00:00", 9)[1:])
+    everything = dict(generalstats=[stat("2026-03-01 12:00:00", 1), second, third], replayinfo=[MATCH, other[0]], players=[PLAYER, other[1]], battletag_toonhandle_lookup=lookup)
+    last = dt.date(2026, 3, 3)
+
+    def write(**changed):
+        return write_raw(spark, scratch_path(spark, "raw"), **(everything | changed))
+
+    store, base = TableStore(spark, scratch_path(spark, "tables")), write()
+    # No participant on the first day, no match and a surplus upload on the second.
+    earlier = write(players=[other[1]], replayinfo=[MATCH], generalstats=[*everything["generalstats"], second])
+    nobody = write(battletag_toonhandle_lookup=[])
+    gone = write(battletag_toonhandle_lookup=[], generalstats=everything["generalstats"][:2])
+    for state, days in ((earlier, [FIRST, SECOND, last]), (base, [FIRST, SECOND]), (nobody, [FIRST, SECOND]), (gone, [last]), (gone, [])):
+        assert daily.reload_days(store, load_raw(spark, state), FIRST, last) == days
+        assert rows_of(daily.published_player_stats(store)) == rows_of(jobs.player_stats_history(spark, state, FIRST, last))
+    assert rows_of(daily.published_player_day_facts(store)) == rows_of(jobs.player_day_facts_history(spark, gone, FIRST, last))
+
+
+def test_untouched_months_keep_their_files(spark):
+    def match(replay, month):
+        return (replay, MATCH[1], MATCH[2].replace("2026-03", month)), (replay, *PLAYER[1:])
+
+    (old, old_player), (new, new_player) = match("r1", "2026-02"), match("r2", "2026-03")
+    stats = [stat("2026-03-01 12:00:00", 1), ("r2", *stat("2026-03-01 12:00:00", 2)[1:]), ("r2", *stat("2026-03-02 12:00:00", 3)[1:])]
+    base = write_raw(spark, scratch_path(spark, "raw"), generalstats=stats, replayinfo=[old, new], players=[old_player, new_player])
+    store, raw = TableStore(spark, scratch_path(spark, "tables")), load_raw(spark, base)
+    daily.reload_days(store, raw, FIRST, FIRST)
+    files = set(daily.published_player_stats(store).inputFiles())
+    daily.reload_days(store, raw, FIRST, SECOND)
+    kept = files & set(daily.published_player_stats(store).inputFiles())
+    assert len(kept) == 1 and "2026-02" in kept.pop()
+    assert sorted(deaths(daily.published_player_stats(store))) == [1, 5]
+    # The later month loses its only uploads: the part is gone, the other one stays.
+    less = write_raw(spark, scratch_path(spark, "raw"), generalstats=stats[:1], replayinfo=[old, new], players=[old_player, new_player])
+    daily.reload_days(store, load_raw(spark, less), FIRST, SECOND)
+    assert deaths(daily.published_player_stats(store)) == [1]
+
+
+def test_changes_of_a_day(spark, sf001):
+    start, ds = dt.date(2026, 3, 24), dt.date(2026, 3, 26)
+    root = scratch_path(spark, "tables")
+    changes = daily.player_stats_changes(spark, sf001, start, ds, root)
+    key = daily.PLAYER_STATS_KEY
+    before = jobs.player_stats_history(spark, sf001, start, dt.date(2026, 3, 25)).selectExpr(*key, "value AS old_value", "games AS old_games")
+    after = jobs.player_stats_history(spark, sf001, start, ds).selectExpr(*key, "value AS new_value", "games AS new_games")
+    written = daily.fold_player_stats(jobs.player_stats_day(spark, sf001, ds)).select(*key)
+    want = written.join(after, key).join(before, key, "left")
+    assert rows_of(changes.select(*want.columns)) == rows_of(want) and want.count() > 0
+    assert {r[0] for r in changes.select("change").distinct().collect()} <= {"insert", "update"}
+    assert rows_of(daily.player_stats_changes(spark, sf001, start, ds, root)) == rows_of(changes)
+    assert rows_of(daily.published_player_stats(daily.TableStore(spark, root))) == rows_of(jobs.player_stats_history(spark, sf001, start, ds))
+
+
+def test_stream_takes_late_identities_and_second_parses(spark):
+    root, base = scratch_path(spark, "stream"), folder(spark, stat("2026-03-01 12:00:00", 1), stat("2026-03-02 12:00:00", 1))
+    assert {r.player_id for r in player_stats_stream(spark, base, root).collect()} == {-1}
+    schema = load_raw(spark, base)
+    spark.createDataFrame([("b#1", "t", 7)], schema.lookup.schema).write.mode("append").parquet(f"{base}/battletag_toonhandle_lookup.parquet")
+    spark.createDataFrame([MATCH], schema.replayinfo.schema).write.mode("append").parquet(f"{base}/replayinfo.parquet")
+    assert rows_of(player_stats_stream(spark, base, root)) == rows_of(jobs.player_stats_history(spark, base))
