@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.functions.timeparse import as_date, as_timestamp
-from arenastat.operators import activity, bans, player_habits, quality, sketches, trailing
+from arenastat.operators import accounting, activity, bans, percentiles, player_habits, quality, sketches, trailing
 from arenastat.operators.base import enriched_rows
 from arenastat.operators.enrich import (
     enrich_metric_rows,
@@ -55,7 +55,7 @@ from arenastat.operators.unpivot import (
     upload_slice,
     uploads_in_no_day as _uploads_in_no_day,
 )
-from arenastat.session import configure
+from arenastat.session import checkpoint_root, configure
 from arenastat.sources.raw import load_raw, read_table
 
 # Defaults of the report parameters: a busy upload day inside the season, the end of
@@ -232,6 +232,12 @@ def player_career_totals(spark: SparkSession, base: str) -> DataFrame:
     return activity.player_career_totals(player_stats_history(spark, base))
 
 
+def player_hero_percentiles(spark: SparkSession, base: str, min_games: int = 5) -> DataFrame:
+    """Each account's standing on each hero and metric among accounts with ``min_games`` games."""
+    checkpoint_root(spark)
+    return percentiles.player_hero_percentiles(player_stats_history(spark, base), min_games)
+
+
 # -- trailing snapshots ------------------------------------------------------------
 
 def hero_trailing_stats(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -391,6 +397,17 @@ def team_level_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 # -- data quality ------------------------------------------------------------------
 
+def load_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Per upload day, how many valid metric values are stored, lost, multiplied or without a key."""
+    return accounting.load_reconciliation(_raw(spark, base))
+
+
+def metric_coverage_by_version(spark: SparkSession, base: str) -> DataFrame:
+    """Per game version, how many participants carry each tracked metric."""
+    raw = _raw(spark, base)
+    return accounting.metric_coverage_by_version(raw.generalstats, raw.replayinfo)
+
+
 def lookup_misses(spark: SparkSession, base: str) -> DataFrame:
     raw = _raw(spark, base)
     return quality.lookup_misses(raw.players, raw.lookup)
@@ -441,7 +458,6 @@ def metric_quantiles_by_hero_approx(spark: SparkSession, base: str) -> DataFrame
 def identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Accounts grouped into identities through shared handles, tags and person ids."""
     from arenastat.operators.identity import identity_clusters as _clusters
-    from arenastat.session import checkpoint_root
 
     checkpoint_root(spark)
     raw = _raw(spark, base)
