@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arenastat.session import checkpoint_root
+from arenastat.session import checkpoint_root, configure
 
 _TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 _PIECE = 1 << 20  # characters of a text taken at a time
@@ -133,10 +133,11 @@ def source_divergence(documents: DataFrame, least_documents: int = 3, top: int =
     without any term take part with even shares.  Shares and prices are exact integers.  An empty
     table gives no rows.
     """
-    checkpoint_root(documents.sparkSession)
+    checkpoint_root(configure(documents.sparkSession))
     texts = documents.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
     counts = texts.mapInArrow(_count, "lang string, source string, term string, n long, docs long")
-    by_source = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Tasks have summed their own rows, so these are dealt by term at once, for both groupings.
+    by_source = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = (
         by_source.groupBy("lang", "term")
         .agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
