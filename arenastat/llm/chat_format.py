@@ -32,13 +32,13 @@ def _turn_hashes(turns: DataFrame) -> DataFrame:
     return rolling.join(before, ["conv", "part"]).select("conv", "turn", *(F.col(h).bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in _HASHES))
 
 
-def format_chats(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+def format_chats(conversations: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", turns_per_row: int | None = None) -> DataFrame:
     """(conversation, part, n_turns, chat) of every conversation that no other one continues.
 
     Of conversations with equal turns, the one with the smallest id stays.  chat wraps each turn
     as ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break, in the
-    order of the turn numbers.  Long conversations come in parts of TURNS_PER_PART turn numbers,
-    from part 0 on, to be joined in order.
+    order of the turn numbers.  Every conversation is one row, part 0; with ``turns_per_row``, long
+    ones come in parts of so many turn numbers, from part 0 on, to be joined in order.
 
     Repeated rows count once.  Different rows with one turn number are ordered by role and text.
     Turns without a number come last; a missing role is written as unknown, a missing text as
@@ -57,7 +57,8 @@ def format_chats(conversations: DataFrame, conv_col: str = "conv_id", turn_col:
 
     start, end = F.lit("<|im_start|>"), F.lit("<|im_end|>\n")
     line = lambda t: F.concat(start, F.coalesce(t["role"], F.lit("unknown")), F.lit("\n"), F.coalesce(t["text"], F.lit("")), end)
-    parts = turns.join(kept, "conv", "left_semi").groupBy("conv", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    row = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("long")
+    parts = turns.withColumn("part", row).join(kept, "conv", "left_semi").groupBy("conv", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     place = F.row_number().over(Window.partitionBy("conv").orderBy("part")) - 1
     return parts.select(
         F.col("conv").alias(conv_col), place.alias("part"), F.size("turns").alias("n_turns"), F.array_join(F.transform("turns", line), "").alias("chat")

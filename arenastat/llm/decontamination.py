@@ -8,6 +8,7 @@ reach the number are verified by an alignment that stays within the band.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from arenastat.llm.hashing import U, prefix_sums, slices, substring_hash, text_b
 
 Q = 10
 PIECE = 200  # bytes that are compared at once; longer items are cut into overlapping pieces
-SHORTEST = 40  # shorter items say too little to prove a leak
+SHORT = 40  # shorter items must stand in a document unchanged, as whole words
 BAND = 64
 BLOCK_BYTES = 2 << 20  # benchmark text that is compared in one pass over the documents
 PAIRS = 1 << 22  # shared q-grams that are held before they are counted
@@ -29,8 +30,12 @@ _FOLD[65:91] += 32
 
 
 def edit_budget(length: int) -> int:
-    """Edits allowed in a passage: one for every 20 bytes."""
-    return length // 20
+    """Edits allowed in a passage: one for every 20 bytes, none in a short one."""
+    return length // 20 if length >= SHORT else 0
+
+
+def _folded(text: str) -> bytes:
+    return _FOLD[np.frombuffer(text.encode(), np.uint8)].tobytes()
 
 
 @dataclass
@@ -51,7 +56,7 @@ def index_items(items: list[tuple[int, str]]) -> Index:
     for item, text in items:
         data = _FOLD[np.frombuffer(text.encode(), np.uint8)]
         last = max(0, len(data) - PIECE)
-        for start in sorted({*range(0, last, PIECE // 2), last}) if len(data) >= SHORTEST else []:
+        for start in sorted({*range(0, last, PIECE // 2), last}) if len(data) >= Q else []:
             pieces.append((item, data[start : start + PIECE]))
     hashes = [substring_hash(prefix_sums(p), i := np.arange(len(p) - Q + 1), i + Q) for _, p in pieces]
     grams = np.concatenate([*hashes, np.zeros(0, U)])
@@ -89,6 +94,14 @@ def banded_alignment(piece: np.ndarray, text: np.ndarray, low: int) -> tuple[int
     return int(cost[best]), min(len(text), len(piece) + low + best)
 
 
+def _whole_words(piece: np.ndarray, text: np.ndarray, low: int) -> tuple[int, int]:
+    """No edits, and where ``piece`` ends in the band from ``low`` on; an edit if no such words stand there."""
+    begin, before = max(0, low), max(0, low - 1)
+    words = re.compile(rb"(?<![a-z0-9\x80-\xff])%b(?![a-z0-9\x80-\xff])" % re.escape(piece.tobytes()))
+    found = words.search(text[before : max(0, low + BAND + len(piece) + 1)].tobytes(), begin - before)
+    return (0, before + found.end()) if found else (1, 0)
+
+
 def _count_bands(start: np.ndarray, text: np.ndarray, place: np.ndarray, index: Index, bands: int) -> tuple[np.ndarray, np.ndarray]:
     """(key, count): shared q-grams by text, piece and band of diagonals.
 
@@ -134,7 +147,8 @@ def _leaks(data: np.ndarray, offsets: np.ndarray, index: Index) -> Iterator[tupl
         item, wanted = index.pieces[piece]
         if (doc, item) in exact:
             continue
-        edits, end = banded_alignment(wanted, data[offsets[doc] : offsets[doc + 1]], low)
+        body = data[offsets[doc] : offsets[doc + 1]]
+        edits, end = _whole_words(wanted, body, low) if len(wanted) < SHORT else banded_alignment(wanted, body, low)
         if edits <= edit_budget(len(wanted)):
             yield doc, item, max(0, end - len(wanted)), end, edits
         if edits == 0:
@@ -154,12 +168,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     """(id, item, start, end, edits) for each document and benchmark item that it contains.
 
     A document contains an item when a piece of up to PIECE bytes of it stands in the
-    document with at most one edit for every 20 bytes, A-Z counting as a-z.  start and end are
+    document with at most one edit for every 20 bytes, A-Z counting as a-z.  Items under SHORT
+    bytes must stand there unchanged, as whole words; those under Q bytes, which any text may hold
+    by chance, must be all of its text but white space at the ends.  start and end are
     bytes of the document around the best such piece, or the first one without edits.
     Documents without a leak have no row.
 
-    Null and short texts contain nothing; null items and those under SHORTEST bytes are in no
-    document.  Repeated documents have a row each, repeated items one.  Extra columns are
+    Null and blank texts contain nothing; null and blank items are in no document.  Repeated documents have a row each, repeated items one.  Extra columns are
     ignored.  The benchmark is compared in blocks, each in one pass over the documents.
     """
     rows = documents.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
@@ -169,6 +184,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     def against(items: list[tuple[int, str]]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = index_items(items)
+            tiny = {}
+            for item, text in items:
+                if 0 < len(text.strip().encode()) < Q:
+                    tiny.setdefault(_folded(text.strip()), []).append(item)
             for batch in batches:
                 data, offsets = text_buffers(batch["text"])
                 ids = batch["id"].to_pylist()
@@ -177,6 +196,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
                     for doc, item, *found in _leaks(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], index):
                         key = (a + doc, item)
                         best[key] = min(best.get(key, found), found, key=lambda x: (x[2], x[0]))
+                for doc in np.flatnonzero(np.diff(offsets) < SHORT).tolist() if tiny else []:
+                    text = data[offsets[doc] : offsets[doc + 1]].tobytes().decode()
+                    start = len(text[: len(text) - len(text.lstrip())].encode())
+                    for item in tiny.get(_folded(text.strip()), []):
+                        best[doc, item] = (start, start + len(text.strip().encode()), 0)
                 out = [(ids[doc], item, *found) for (doc, item), found in best.items()]
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in range(5)], names=names)
 

@@ -1,8 +1,9 @@
 """Word and substring hashes over whole Arrow text columns, with numpy.
 
 A text column is one run of UTF-8 bytes plus offsets, so a whole batch of texts is hashed
-at once.  The hash of a substring is a polynomial over random byte codes modulo 2**64, read
-off prefix sums: equal substrings hash alike wherever they stand.
+at once.  The hash of a substring joins two polynomials over random byte codes modulo the prime
+2**31 - 1, read off prefix sums: equal substrings hash alike wherever they stand, and no
+pattern of bytes makes different ones collide more often than chance.
 """
 
 from __future__ import annotations
@@ -32,16 +33,48 @@ def seeds(n: int, salt: int = 0) -> np.ndarray:
     return mix((np.arange(1, n + 1, dtype=U) + U(salt * 1_000_003)) * U(_BASE))
 
 
-_EXACT = seeds(256)
-_FOLDED = _EXACT.copy()
-_FOLDED[65:91] = _EXACT[97:123]  # A-Z count as a-z
+_PRIME = U(2**31 - 1)
+_CODES = [seeds(256, salt) % _PRIME for salt in (0, 1)]
+_FOLDED = [codes.copy() for codes in _CODES]
+for _codes in _FOLDED:
+    _codes[65:91] = _codes[97:123]  # A-Z count as a-z
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(_SEPARATORS)] = False
 _IS_LETTER = np.array([c > 127 or chr(c).isalnum() for c in range(256)])
 
 
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """x modulo the prime, for x below 2**63."""
+    for _ in range(2):
+        x = (x & _PRIME) + (x >> U(31))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+class PrimePowers:
+    """Powers of two bases, and of their inverses, modulo the prime; grown on demand."""
+
+    bases = (0x2A4F9C31, 0x5D1B3E87)
+    up = down = [np.ones(1, np.uint32)] * 2
+
+    @classmethod
+    def grow(cls, n: int) -> None:
+        if len(cls.up[0]) < n:
+            size = max(n, 1 << 20)
+            cls.up = [cls._powers(base, size) for base in cls.bases]
+            cls.down = [cls._powers(pow(base, -1, int(_PRIME)), size) for base in cls.bases]
+
+    @staticmethod
+    def _powers(base: int, size: int) -> np.ndarray:
+        out, known = np.ones(size, np.uint32), 1
+        while known < size:
+            more = min(known, size - known)
+            out[known : known + more] = _reduce(out[:more] * U(pow(base, known, int(_PRIME))))
+            known += more
+        return out
+
+
 class Powers:
-    """Powers of the base and of its inverse, grown on demand."""
+    """Powers of the base and of its inverse modulo 2**64, grown on demand."""
 
     up = np.ones(1, U)
     down = np.ones(1, U)
@@ -86,17 +119,18 @@ def slices(offsets: np.ndarray, limit: int = 1 << 18, texts: int = 1000) -> Iter
 
 
 def prefix_sums(data: np.ndarray, folded: bool = False) -> np.ndarray:
-    """Sums from which ``substring_hash`` reads any substring's hash."""
-    up, _ = Powers.upto(len(data) + 1)
-    out = np.zeros(len(data) + 1, U)
-    np.cumsum((_FOLDED if folded else _EXACT)[data] * up[: len(data)], out=out[1:])
+    """Sums, a row for each base, from which ``substring_hash`` reads any substring's hash."""
+    PrimePowers.grow(len(data) + 1)
+    out = np.zeros((2, len(data) + 1), np.uint32)
+    for sums, codes, up in zip(out, _FOLDED if folded else _CODES, PrimePowers.up):
+        sums[1:] = _reduce(np.cumsum(_reduce(codes[data] * up[: len(data)])))
     return out
 
 
 def substring_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of the substrings [start, end)."""
-    _, down = Powers.upto(len(sums))
-    return mix((sums[end] - sums[start]) * down[start])
+    high, low = (_reduce((x[end] + _PRIME - x[start]) * down[start]) for x, down in zip(sums, PrimePowers.down))
+    return mix(high << U(31) | low)
 
 
 @dataclass
@@ -115,6 +149,7 @@ class Words:
             return np.zeros(0, U), np.zeros(0, bool)
         out = self.hash[:n].copy()
         for i in range(1, size):
+            out ^= out >> U(29)
             out *= U(_BASE)
             out += self.hash[i : n + i]
         return mix(out), self.text[:n] == self.text[size - 1 :]

@@ -23,6 +23,7 @@ PIVOTS = 64
 SAMPLE = 4096  # vectors that pivots and first bounds are taken from
 QUERIES = 2048  # queries that are compared in one pass over the index
 RING = 1024  # most vectors in a ring
+PAIRS = 1 << 16  # pairs that are scored exactly at once
 
 
 def whole_numbers(column: pa.Array) -> np.ndarray:
@@ -32,12 +33,10 @@ def whole_numbers(column: pa.Array) -> np.ndarray:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """(id, vector) rows without missing or infinite components, all of the commonest length."""
+    """(id, vector) rows without missing or infinite components."""
     rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").alias("vector"))
     broken = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~broken)
-    length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.filter(F.size("vector") == (length["n"] if length else 0))
+    return rows.filter(F.col("id").isNotNull() & (F.size("vector") > 0) & ~broken)
 
 
 def _matrix(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +65,13 @@ def _centres(sample: np.ndarray) -> np.ndarray:
     return centres
 
 
+def _exact_scores(queries: np.ndarray, vectors: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Inner products of the given pairs in 64-bit integers; floating point rounds large ones."""
+    queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    blocks = [slice(i, i + PAIRS) for i in range(0, len(row), PAIRS)]
+    return np.concatenate([np.einsum("ij,ij->i", queries[row[b]], vectors[column[b]]) for b in blocks])
+
+
 def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Index of the k highest scores of each query, ties to the smaller id, by query and rank."""
     order = np.lexsort((vec, -score, query))
@@ -111,8 +117,10 @@ def _search(ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, top: float
         known[ids[:, None] == sample[0][None]] = -np.inf
         floor = np.sort(known, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(ids), -np.inf)
         length = (queries**2).sum(1)
+        rounding = 1e-15 * (queries.shape[1] + 2) * np.sqrt(length * top)  # most that a floating-point score is off
+        floor -= rounding
         own = _distances(np.column_stack((queries, np.zeros(len(queries)))), pivots)
-        held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
+        held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
             vectors, vec = whole_numbers(batch["vector"]), batch["id"].to_numpy()
             pivot, distance = batch["pivot"].to_numpy(), batch["distance"].to_numpy()
@@ -125,16 +133,16 @@ def _search(ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, top: float
                 active = np.flatnonzero(reach + 1e-6 * (length + top) >= floor)
                 scores = queries[active] @ vectors[a:b].T
                 scores[ids[active][:, None] == vec[a:b][None]] = -np.inf
-                row, column = np.nonzero((scores >= floor[active][:, None]) & (scores > -np.inf))
+                row, column = np.nonzero((scores >= (floor - rounding)[active][:, None]) & (scores > -np.inf))
                 if not len(row):
                     continue
-                found = (active[row], vec[a:b][column], scores[row, column])
+                found = (active[row], vec[a:b][column], _exact_scores(queries[active], vectors[a:b], row, column))
                 held = [np.concatenate(x) for x in zip(held, found)]
                 held = [x[best] for best in [_best(*held, k)] for x in held]
                 query, count = np.unique(held[0], return_counts=True)
                 last = np.cumsum(count)[count == k] - 1
                 floor[query[count == k]] = np.maximum(floor[query[count == k]], held[2][last])
-        yield pa.record_batch([pa.array(ids[held[0]]), pa.array(held[1]), pa.array(held[2].astype(np.int64))], names=["query_id", "vec_id", "score"])
+        yield pa.record_batch([pa.array(ids[held[0]]), pa.array(held[1]), pa.array(held[2])], names=["query_id", "vec_id", "score"])
 
     return search
 
@@ -144,20 +152,22 @@ def nearest_vectors(vectors: DataFrame, is_query, id_col: str = "vec_id", vector
 
     Components count as floor(1024 * x).  ``is_query`` is a condition on the column ``id``.  All
     vectors but those with the query's id are candidates; equal scores go to the smaller id.
-    Vectors that are null or empty, that hold null or non-finite components, or whose length
-    isn't the commonest one, take no part.  With fewer candidates, a query has fewer rows.
-    Queries are compared in blocks, each in one pass over the index.
+    Vectors that are null or empty, or that hold null or non-finite components, take no part.
+    Vectors are compared with those of their own length; each length has an index of its own.
+    With fewer candidates, a query has fewer rows.  Queries are compared in blocks, each in one
+    pass over the index.
     """
     rows = _usable(vectors, id_col, vector_col)
-    index, pivots, top, sample = build_index(rows)
-    queries = index.filter(is_query).select("id", "vector").dropDuplicates(["id"])
-    blocks = queries.count() // QUERIES + 1
     found = None
-    for i in range(blocks):
-        ids, matrix = _matrix(queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i))
-        if len(ids):
-            part = index.mapInArrow(_search(ids, matrix, pivots, top, sample, k), "query_id long, vec_id long, score long")
-            found = part if found is None else found.unionByName(part)
+    for length in sorted(r[0] for r in rows.select(F.size("vector")).distinct().collect()):
+        index, pivots, top, sample = build_index(rows.filter(F.size("vector") == length))
+        queries = index.filter(is_query).select("id", "vector").dropDuplicates(["id"])
+        blocks = queries.count() // QUERIES + 1
+        for i in range(blocks):
+            ids, matrix = _matrix(queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i))
+            if len(ids):
+                part = index.mapInArrow(_search(ids, matrix, pivots, top, sample, k), "query_id long, vec_id long, score long")
+                found = part if found is None else found.unionByName(part)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -2,7 +2,7 @@
 
 Level-wise doubling: windows are first looked up by a short stretch of their words, and only
 those whose stretch occurs in several documents are looked up again at twice that length, up
-to the full window.  At each length a window stands for itself through the stretch inside it
+to the full window, while any are left.  At each length a window stands for itself through the stretch inside it
 with the least hash, so neighbouring windows share one key and few keys travel.
 """
 
@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenastat.llm import chunks
-from arenastat.llm.hashing import Words, sliding_min, slices, text_buffers, words
+from arenastat.llm.hashing import Words, mix, sliding_min, slices, text_buffers, words
 
 
-def lengths(window: int, levels: int = 2) -> list[int]:
-    """Ascending stretch lengths, each at most twice the one before; the last is the window."""
+def lengths(window: int, shortest: int = 4) -> list[int]:
+    """Ascending stretch lengths from about ``shortest``, each at most twice the one before, up to the window."""
     out = [window]
-    while len(out) < levels and out[0] > 1:
+    while out[0] > shortest:
         out.insert(0, (out[0] + 1) // 2)
     return out
 
@@ -49,7 +49,7 @@ def _walk(documents: pa.Table, found: pa.Table | None, stretches: list[int]):
     at = np.flatnonzero(whole)
     for level, length in enumerate(stretches):
         grams, _ = w.grams(length)
-        keys, own = sliding_min(grams, window - length + 1)[at] if len(at) else grams[:0], ids[at]
+        keys, own = mix(sliding_min(grams, window - length + 1)[at]) if len(at) else grams[:0], ids[at]
         distinct, least, index = chunks.least_per_key(keys, own)
         answer = chunks.answers(found.filter(pa.compute.equal(found["level"], level))) if found is not None else []
         if not len(answer):

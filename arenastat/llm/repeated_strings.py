@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from arenastat.llm import chunks
-from arenastat.llm.hashing import prefix_sums, sliding_min, slices, substring_hash, text_buffers
+from arenastat.llm.hashing import mix, prefix_sums, sliding_min, slices, substring_hash, text_buffers
 
 _PAIR = np.dtype([("stretch", np.uint64), ("times", np.uint8)])
 _REPEATED, _ONE_BY_ONE = 1, 2
@@ -51,7 +51,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
         last = np.flatnonzero(whole & np.append(begins[1:] | ~whole[1:], True))
         again = whole & (ranks[: len(least)] == least) & ~np.append(begins[1:] | ~whole[1:], True)
         looped = np.bincount(run[again], minlength=len(first)) > 0
-        found.append((first + offsets[a], last + offsets[a], least[first], substring_hash(sums, first, last + length), looped))
+        found.append((first + offsets[a], last + offsets[a], mix(least[first]), substring_hash(sums, first, last + length), looped))
     names = ("first", "last", "rank", "hash", "looped")
     kinds = (np.int64, np.int64, np.uint64, np.uint64, bool)
     return {n: np.concatenate([x[i] for x in found]) if found else np.zeros(0, k) for i, (n, k) in enumerate(zip(names, kinds))}

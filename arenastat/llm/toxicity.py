@@ -50,8 +50,9 @@ class ToxicityModel:
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first, last, score) of a sequence, in linear time.
 
-    Each open segment keeps the running total before and after it; a new positive score joins
-    earlier segments for as long as that makes a higher total.
+    Each open segment keeps the running total before and after it, and where the last segment
+    with a lower total before it stands, so that those in between are passed over at once.  A new
+    positive score joins earlier segments for as long as that makes a higher total.
     """
     total, open_segments = 0.0, []
     for i, score in enumerate(scores):
@@ -59,16 +60,17 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
         if score <= 0:
             continue
         first, left, right = i, before, total
-        while open_segments:
-            j = len(open_segments) - 1
-            while j >= 0 and open_segments[j][2] >= left:
-                j -= 1
-            if j < 0 or open_segments[j][3] >= right:
+        lower = len(open_segments) - 1
+        while True:
+            while lower >= 0 and open_segments[lower][2] >= left:
+                lower = open_segments[lower][4]
+            if lower < 0 or open_segments[lower][3] >= right:
                 break
-            first, left = open_segments[j][0], open_segments[j][2]
-            del open_segments[j:]
-        open_segments.append((first, i, left, right))
-    return [(first, last, right - left) for first, last, left, right in open_segments]
+            first, _, left, _, before_it = open_segments[lower]
+            del open_segments[lower:]
+            lower = before_it
+        open_segments.append((first, i, left, right, lower))
+    return [(first, last, right - left) for first, last, left, right, _ in open_segments]
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, list[np.ndarray]]:
@@ -109,11 +111,11 @@ def _read(text: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, list[list[d
     return np.log1p(evidence), passages
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_documents: int = 20_000, max_tokens: int = 5_000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_documents: int = 20_000) -> ToxicityModel:
     """Learn from labelled documents; label 1 is toxic, 0 clean, null none.
 
     At most ``max_documents`` labelled rows are used, those with the least hash of their id,
-    and at most ``max_tokens`` tokens are kept, the most certain ones.  Equal texts count once.
+    so the tokens that tell toxic from clean texts are bounded too.  Equal texts count once.
     Without any toxic or any clean text, the model finds nothing.
     """
     chosen = (
@@ -156,8 +158,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     rows = (
         counts.select("token", weight.alias("weight"), certainty.alias("certainty"), ((F.col("fine") + prior) / (1.05 * fine_total)).alias("share"))
         .filter("certainty > 3.5 AND weight > 1")
-        .orderBy(F.desc("certainty"), "token")
-        .limit(max_tokens)
         .toPandas()
     )
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)

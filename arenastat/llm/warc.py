@@ -1,7 +1,7 @@
 """Write pages as WARC archives and read them back.
 
-The same pages always give the same archives.  Pages are sorted by id and cut into shards of
-about equal size; each shard is one task's work, written to files that are closed once they
+The same pages always give the same archives.  Pages are sorted by id, and the running sum of
+their sizes cuts them into shards of about equal size; each shard is one task's work, written to files that are closed once they
 reach a compressed size.  A file is written under a temporary name and then renamed, and counts
 only once the manifest lists it, so failed, repeated and speculative tasks leave no trace in
 what readers see.
@@ -11,38 +11,57 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arenastat.session import scratch_path
+from arenastat.session import checkpoint_root, scratch_path
 
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 16 << 20
 REVISIT_BYTES = 1000
-_STEPS = 4096
+FILES_PER_TASK = 4  # archives that one task reads
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> Column:
-    """The shard of a page: ranges of ids that hold about ``shard_bytes`` each, the same on every run."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return F.lit(0)
-    width = (high - low) // _STEPS + 1
-    step = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0)).cast("int")
-    sizes = {r[0]: r[1] for r in pages.groupBy(step.alias("step")).agg(F.sum(F.col("payload_bytes") + 500)).collect()}  # _STEPS rows at most
-    shards, total = [], 0
-    for i in range(_STEPS):
-        shards.append(total // shard_bytes)
-        total += sizes.get(i, 0)
-    return F.element_at(F.array(*map(F.lit, shards)), step + 1)
+def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder as Spark names it, and the folder's path there."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
+def _first_ids(pages: DataFrame, shard_bytes: int) -> list[float]:
+    """The least page id of each shard but the first: one number for every ``shard_bytes`` of pages.
+
+    Sizes are summed up in the order of the ids: within sorted partitions, then over them.
+    """
+    checkpoint_root(pages.sparkSession)
+    sizes = pages.filter("page_id IS NOT NULL").groupBy("page_id").agg(F.sum(F.col("payload_bytes") + 500).alias("size"))
+    ranged = sizes.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each partition
+    before = ranged.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("part").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
+    shards = ranged.join(F.broadcast(before), "part").select("page_id", F.floor(total / shard_bytes).alias("shard"))
+    return sorted({float(r[0]) for r in shards.groupBy("shard").agg(F.min("page_id")).drop("shard").collect()})[1:]
+
+
+def _in_shards(records: DataFrame, starts: list[float]) -> DataFrame:
+    """Records with their shard, each whole in one partition and in order; pages without an id come first."""
+    infinity = float("inf")
+    splits = [-infinity, *(starts or [0.0]), infinity]
+    buckets = Bucketizer(splits=splits, inputCol="place", outputCol="bucket")
+    placed = buckets.transform(records.withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(-infinity))))
+    placed = placed.withColumn("shard", F.col("bucket").cast("int")).drop("place", "bucket")
+    order = ("shard", "page_id", "payload_digest", "payload_bytes", "url")
+    return placed.repartitionByRange(len(starts) + 1, "shard").sortWithinPartitions(*order)
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -72,7 +91,7 @@ def _record(page: dict, date: str) -> bytes:
 
 def _write_files(folder: str, date: str, file_bytes: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _open_store(folder)
         done, shard, number, out, known = [], None, 0, None, ()
 
         def close():
@@ -115,7 +134,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     id.  Null html is an empty payload and a null url is left out.  Repeated rows are repeated
     records.  Extra columns are ignored.  An empty table gives an empty manifest.
     """
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _open_store(folder)
     store.create_dir(root, recursive=True)
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload")).select(
@@ -135,9 +154,8 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         .distinct()
     )
     # Rows that say what a page refers to are sorted in before it, which spares joining payloads.
-    shard = _shards(pages, shard_bytes)
-    records = pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard)
-    ordered = records.repartition("shard").sortWithinPartitions("shard", "page_id", "payload_digest", "payload_bytes", "url")
+    records = pages.unionByName(revisits, allowMissingColumns=True)
+    ordered = _in_shards(records, _first_ids(pages, shard_bytes))
     manifest = ordered.mapInArrow(_write_files(folder, date, file_bytes), "file string, bytes long, records long")
     manifest.write.parquet(f"{folder}/manifest")
 
@@ -170,7 +188,7 @@ def read_warc(spark: SparkSession, folder: str, with_html: bool = True) -> DataF
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _open_store(folder)
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()][: 6 + with_html]
         pack = lambda rows: pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names=names)
         for batch in batches:
@@ -194,7 +212,7 @@ def read_warc(spark: SparkSession, folder: str, with_html: bool = True) -> DataF
     schema = _RECORD + (", html string" if with_html else "")
     names = [x.split()[0] for x in schema.split(", ")]
     files = spark.read.parquet(f"{folder}/manifest").select("file")
-    return files.repartition(F.col("file")).mapInArrow(read, schema)
+    return files.repartition(files.count() // FILES_PER_TASK + 1).mapInArrow(read, schema)
 
 
 def archived_page_report(spark: SparkSession, base: str) -> DataFrame:

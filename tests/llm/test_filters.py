@@ -1,4 +1,5 @@
 import random
+import time
 
 from arenastat.llm.decontamination import banded_alignment, benchmark_leaks, edit_budget
 from arenastat.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
@@ -26,12 +27,28 @@ def test_leaks_within_the_edit_budget(spark):
     ]
     table = spark.createDataFrame(items + items[:1], "item_id long, text string")
     found = {(r.id, r.item): r.edits for r in benchmark_leaks(documents(spark, texts), table).collect()}
-    assert set(found) >= {(1, 0), (2, 1)} and {i for i, _ in found} <= {1, 2, 4}
+    assert set(found) >= {(1, 0), (2, 1)} and {i for i, _ in found} <= {1, 2, 4, 5}
     assert found[1, 0] == 0 and 0 < found[2, 1] <= edit_budget(200)
     assert benchmark_leaks(documents(spark, []), table).count() == 0
     assert benchmark_leaks(documents(spark, texts), table.limit(0)).count() == 0
 
 
+def test_short_items_match_as_whole_words(spark):
+    table = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "the capital"), (3, "Lima"), (4, " ")], "item_id long, text string")
+    texts = [
+        (1, "x " * 500 + "so: what is the capital of peru? Ask"),
+        (2, "What is the capitol of Peru?"),
+        (3, "all the capitals, but the capital"),
+        (4, "all the capitals"),
+        (5, " lima\n"),
+        (6, "Lima is large"),
+        (7, " "),
+    ]
+    found = {(r.id, r.item, r.start, r.end, r.edits) for r in benchmark_leaks(documents(spark, texts), table).collect()}
+    assert {f[:2] for f in found} == {(1, 1), (1, 2), (3, 2), (5, 3)}
+    assert (1, 1, 1004, 1032, 0) in found and (5, 3, 1, 5, 0) in found
+
+
 def test_texts_that_repeat_themselves(spark):
     table = spark.createDataFrame([(1, "ab" * 300), (2, "na " * 100)], "item_id long, text string")
     texts = [(1, "ab" * 100_000), (2, "x" * 50_000), (3, "so " + "na " * 5000)]
@@ -52,6 +69,32 @@ def test_maximal_segments():
     assert maximal_segments([-1, -2]) == []
 
 
+def test_segments_of_a_very_long_text_take_linear_time():
+    falling = [x for i in range(100_000) for x in (1.0, -1.5)]
+    began = time.perf_counter()
+    assert len(maximal_segments(falling)) == 100_000
+    rising = [x for i in range(100_000) for x in (1.5, -1.0)]
+    assert [s[:2] for s in maximal_segments(rising)] == [(0, 199_998)]
+    assert time.perf_counter() - began < 5
+
+
+def test_segments_match_the_definition():
+    """Recursively: the best segment, then the same to its left and right."""
+
+    def plain(scores, at=0):
+        spans = [(sum(scores[i:j]), i - j, i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        best, _, i, j = max(spans, default=(0, 0, 0, 0))
+        if best <= 0:
+            return []
+        return plain(scores[:i], at) + [(at + i, at + j - 1, best)] + plain(scores[j:], at + j)
+
+    rng = random.Random(3)
+    for _ in range(200):
+        scores = [rng.uniform(-1, 1) for _ in range(rng.randint(0, 25))]
+        got, want = maximal_segments(scores), plain(scores)
+        assert [g[:2] for g in got] == [w[:2] for w in want]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(5)  # invented insults stand for toxic words
     insult = ["blorfhead", "snarfwit", "grumblet"]

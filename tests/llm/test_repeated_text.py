@@ -53,6 +53,28 @@ def test_strings_match_brute_force(spark):
     assert Counter((r.doc_id, r.n_bytes, tuple((s.start, s.end) for s in r.spans), bytes(r.kept)) for r in out) == want
 
 
+def alternating(size: int, swap: bool) -> str:
+    """The Thue-Morse sequence, whose halves many polynomial hashes can't tell apart."""
+    return "".join("ab"[(i.bit_count() + swap) % 2] for i in range(size))
+
+
+def test_patterned_words_are_told_apart(spark):
+    one, other = (" ".join([alternating(1024, swap)] * 13) for swap in (False, True))
+    texts = [(1, one), (2, other), (3, one)]
+    got = {r.doc_id: r.n_removed for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert got == {1: 0, 2: 0, 3: 13}
+    texts = [(1, alternating(1024, False)), (2, alternating(1024, True))]
+    assert all(not r.spans for r in remove_repeated_strings(documents(spark, texts), length=1024).collect())
+
+
+def test_longer_and_shorter_windows(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [(1, passage), (2, f"a {passage} b"), (3, passage.replace("w30", "x"))]
+    for window, removed in ((50, {1: 0, 2: 60, 3: 0}), (5, {1: 0, 2: 60, 3: 59}), (1, {1: 0, 2: 60, 3: 59})):
+        out = remove_repeated_passages(documents(spark, texts), window=window).collect()
+        assert {r.doc_id: r.n_removed for r in out} == removed
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert remove_repeated_passages(none).count() == 0

@@ -1,4 +1,5 @@
 import hashlib
+import math
 import random
 import uuid
 from collections import Counter, defaultdict
@@ -44,9 +45,10 @@ def test_snapshots_collapse(spark):
     rows += [(6, None, "user", "last"), (6, 300, "user", "late"), (6, 0, "user", "first"), rows[0]]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {(r.conv_id, r.part): r.chat for r in format_chats(table).collect()}
-    assert set(got) == {(2, 0), (4, 0), (5, 0), (6, 0), (6, 1), (6, 2)}
+    assert set(got) == {(2, 0), (4, 0), (5, 0), (6, 0)}
     assert got[2, 0] == "".join(f"<|im_start|>user\n{t}<|im_end|>\n" for t in turns)
-    assert got[5, 0] == "<|im_start|>unknown\n<|im_end|>\n" and "late" in got[6, 1] and "last" in got[6, 2]
+    assert got[5, 0] == "<|im_start|>unknown\n<|im_end|>\n" and got[6, 0].index("first") < got[6, 0].index("late") < got[6, 0].index("last")
+    assert format_chats(table, turns_per_row=256).filter("conv_id = 6").count() == 3
     assert format_chats(table.limit(0)).count() == 0
 
 
@@ -63,6 +65,12 @@ def test_top_k_matches_brute_force(spark):
         best = sorted((-s, i) for i, s in enumerate(scores.tolist()) if i != q)[:7]
         want |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(best)}
     assert got == want
+    large = [(i, [float(rng.uniform(-1.2e6, 1.2e6)) for _ in range(6)]) for i in range(40)] + [(i, [float(i), 1.0]) for i in range(40, 44)]
+    scores = {(r.query_id, r.vec_id): r.score for r in nearest_vectors(spark.createDataFrame(large, "vec_id long, embedding array<double>"), F.lit(True)).collect()}
+    exact = dict((i, [math.floor(1024 * x) for x in v]) for i, v in large)
+    for q, query in exact.items():
+        best = sorted((-sum(map(int.__mul__, query, v)), i) for i, v in exact.items() if i != q and len(v) == len(query))[:10]
+        assert {(i, -s) for s, i in best} == {(i, s) for (of, i), s in scores.items() if of == q}
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
     assert nearest_vectors(table.filter("vec_id < 3"), F.lit(True)).count() == 6
 
@@ -87,6 +95,12 @@ def test_archives_round_trip_and_are_the_same_every_time(spark):
         want[page, "revisit" if refers else "response", refers, len(raw), hashlib.sha1(raw).hexdigest(), None if refers else html or ""] += 1
     got = read_warc(spark, folder).collect()
     assert Counter((r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest, r.html) for r in got) == want
+    many = spark.range(2000).select(F.when(F.col("id") == 7, 2**50).otherwise(F.col("id")).alias("page_id"), F.lit("u").alias("url"), F.lit("z" * 500).alias("html"))
+    folder = scratch_path(spark, "warc-outlier")
+    write_warc(many, folder, shard_bytes=100_000)
+    files = spark.read.parquet(f"{folder}/manifest").collect()
+    assert len(files) == 20 and max(f.records for f in files) <= 101
+    assert read_warc(spark, folder).select(F.spark_partition_id()).distinct().count() > 3
     folder = scratch_path(spark, "warc-none")
     write_warc(pages.limit(0), folder)
     assert read_warc(spark, folder).count() == 0
