@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 # A key with its colon, then a number literal that ends the entry.
 # Possessive quantifiers keep the match linear: no backtracking stack on long strings.
 _KEYED_NUMBER = (
-    r'((?<=[{,]\s{0,8})"(?:[^"\\]++|\\.)*+"\s*+:\s*+)'
+    r'([{,]\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}])"
 )
+# The parser would rewrite only numbers with a fraction or an exponent, and minus zero.
+_REWRITTEN = r":\s*+-?(?:0(?<=-0)|[0-9]++[.eE])"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DIGITS = r"^[0-9]+\z"
@@ -30,7 +32,7 @@ def parse_object(doc: Column) -> Column:
     NULL when the document is null, malformed or not an object.  It is parsed as the only
     element of an array, which fails on any text after the object.
     """
-    quoted = F.regexp_replace(doc, _KEYED_NUMBER, '$1"$2"')
+    quoted = F.when(doc.rlike(_REWRITTEN), F.regexp_replace(doc, _KEYED_NUMBER, '$1"$2"')).otherwise(doc)
     parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
     # The lambda names the parsed array, so that it is worked out once.
     return F.transform(F.array(parsed), lambda objects: F.when(F.size(objects) == 1, objects[0]))[0]

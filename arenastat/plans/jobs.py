@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.functions.timeparse import as_date, as_timestamp
-from arenastat.operators import accounting, activity, bans, percentiles, player_habits, quality, sketches, trailing
+from arenastat.operators import (
+    accounting,
+    activity,
+    bans,
+    matches,
+    patches,
+    percentiles,
+    player_habits,
+    quality,
+    ratings,
+    sketches,
+    trailing,
+)
 from arenastat.operators.base import enriched_rows
 from arenastat.operators.enrich import (
     enrich_metric_rows,
@@ -55,7 +67,8 @@ from arenastat.operators.unpivot import (
     upload_slice,
     uploads_in_no_day as _uploads_in_no_day,
 )
-from arenastat.session import checkpoint_root, configure
+from arenastat.session import checkpoint_root, configure, scratch_path
+from arenastat.sinks.store import TableStore
 from arenastat.sources.raw import load_raw, read_table
 
 # Defaults of the report parameters: a busy upload day inside the season, the end of
@@ -395,6 +408,29 @@ def team_level_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return activity.team_level_outcomes(raw.teamgeneralstats, raw.players)
 
 
+# -- real matches --------------------------------------------------------------------
+
+def match_participant_facts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write one fact row per participant of each real match to the store at ``root``; returns the table."""
+    raw = _raw(spark, base)
+    store = TableStore(spark, root or scratch_path(spark, "tables"))
+    facts = matches.match_participant_facts(raw.generalstats, raw.replayinfo, raw.players, raw.lookup)
+    store.publish({"match_participant_facts": store.write_version("match_participant_facts", facts)})
+    return store.read_current("match_participant_facts")
+
+
+def player_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Skill rating of every account from all decided matches."""
+    raw = _raw(spark, base)
+    return ratings.player_ratings(raw.replayinfo, raw.players)
+
+
+def hero_patch_shifts(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
+    """Heroes whose popularity or win rate moved with a game update by more than chance explains."""
+    raw = _raw(spark, base)
+    return patches.hero_patch_shifts(raw.replayinfo, raw.players, alpha)
+
+
 # -- data quality ------------------------------------------------------------------
 
 def load_reconciliation(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ Layout under ``root``:
   version becomes visible only when its manifest file is committed, so a publish of
   several tables is all-or-nothing and readers never see a half-written table.
 * ``days/``: one small file per completed day load, the resume point of backfills.
+* ``erased/``: accounts that no table may hold again.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ DAYS_SCHEMA = StructType(
 )
 
 
+ACCOUNTS = StructType([StructField("toonhandle", StringType())])
+
+
 def new_run_id() -> str:
     """A unique id; later ids sort after earlier ones."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -53,10 +57,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def read_folder(self, folder: str, schema) -> DataFrame:
+    def read_folder(self, folder: str, schema, **options) -> DataFrame:
         """A folder's rows; none if it was never written.  Any other failure is an error."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+            return self.spark.read.schema(schema).options(**options).parquet(f"{self.root}/{folder}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -94,6 +98,19 @@ class TableStore:
         days = self.read_folder("days", DAYS_SCHEMA).filter(F.col("table_name") == table)
         return days.groupBy("process_date").agg(F.max("run_id").alias("run_id"))
 
+    # -- erased accounts ---------------------------------------------------------
+    def erase_accounts(self, accounts: DataFrame) -> None:
+        """Add accounts (toonhandle) to those that later loads leave out."""
+        accounts.select("toonhandle").write.mode("append").parquet(f"{self.root}/erased")
+
+    def erased_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of erased accounts."""
+        return rows.join(self.read_folder("erased", ACCOUNTS), "toonhandle", "left_semi")
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other accounts and of none, with their columns in order."""
+        return rows.join(self.read_folder("erased", ACCOUNTS), "toonhandle", "left_anti").select(*rows.columns)
+
     # -- snapshots ---------------------------------------------------------------
     def write_version(self, table: str, df: DataFrame, *parts: str) -> str:
         """Write a full table version (invisible until published); returns its id."""

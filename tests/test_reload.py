@@ -65,6 +65,10 @@ def test_numbers_count_as_written(spark):
     stats = load_raw(spark, base).generalstats
     assert [(r.metric, r.value) for r in metric_unpivot(stats, FIRST).collect()] == [("deaths", 0)]
     assert sorted(r.raw_value for r in rejected_metric_values(stats, FIRST).collect()) == ["-0", "12.50", "1e3"]
+    indented = "{" + ",".join(f'\n{" " * 20}"{k}" : {v}' for k, v in (("Deaths", "-0"), ("Level", "1e3"), ("Healing", "7"))) + "\n}"
+    spaced = load_raw(spark, folder(spark, ("r1", 0, "h", ts("2026-03-01 12:00:00"), indented))).generalstats
+    assert [(r.metric, r.value) for r in metric_unpivot(spaced, FIRST).collect()] == [("healing", 7)]
+    assert sorted(r.raw_value for r in rejected_metric_values(spaced, FIRST).collect()) == ["-0", "1e3"]
     assert sorted(str(r[0]) for r in stats.select(document_problem(stats.doc)).collect()) == ["None"] + ["malformed"] * 3
 
 
