@@ -22,6 +22,7 @@ from arenastat.operators import (
     activity,
     bans,
     matches,
+    parties,
     patches,
     percentiles,
     player_habits,
@@ -425,6 +426,12 @@ def player_ratings(spark: SparkSession, base: str) -> DataFrame:
     return ratings.player_ratings(raw.replayinfo, raw.players)
 
 
+def player_parties(spark: SparkSession, base: str, min_matches: int = 3) -> DataFrame:
+    """Groups of accounts that played on one team at least ``min_matches`` times."""
+    raw = _raw(spark, base)
+    return parties.player_parties(raw.replayinfo, raw.players, min_matches)
+
+
 def hero_patch_shifts(spark: SparkSession, base: str, alpha: float = 0.05) -> DataFrame:
     """Heroes whose popularity or win rate moved with a game update by more than chance explains."""
     raw = _raw(spark, base)
