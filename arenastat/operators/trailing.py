@@ -9,6 +9,9 @@ aggregation (map-side partial aggregation absorbs hot heroes and maps).
 
 Groups with no row in any window still get a row of zeros, so no date pre-filter is
 applied before grouping.
+
+The statistics also take day sums (``hero_day_sums``, ``winrate_day_sums``) in place of the
+published rows.  These are kept beside the table, so that a snapshot needn't read all players.
 """
 
 from __future__ import annotations
@@ -47,14 +50,34 @@ def in_window(day: Column, as_of, days: int) -> Column:
     return F.coalesce(day.between(F.lit(first), F.lit(last)), F.lit(False))
 
 
+def _day_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Value and number of the rows of each key, shifted day and match month."""
+    day, month = shifted_day(F.col("match_date")).alias("day"), F.date_format("match_date", "yyyy-MM").alias("month")
+    return rows.groupBy(*keys, day, month).agg(F.sum(F.coalesce("value", F.lit(0))).alias("value"), F.count(F.lit(1)).alias("day_rows"))
+
+
+def hero_day_sums(table: DataFrame) -> DataFrame:
+    """What ``hero_trailing_stats`` needs of the published player stats."""
+    return _day_sums(table, HERO_STATS_KEY)
+
+
+def winrate_day_sums(table: DataFrame) -> DataFrame:
+    """What ``player_trailing_winrates`` needs of the published player stats."""
+    return _day_sums(table.filter("metric = 'match_won'"), ["toonhandle", "heroname", "mapname", "gametype", "gameversion", "metric"])
+
+
 def _window_sums(rows: DataFrame, keys: list[str], as_of, windows, value_name: str, count_name: str):
+    """Sums and row counts per window, of published rows or of day sums."""
+    summed = "day_rows" in rows.columns
     day = F.col("_day")
-    staged = rows.select(*keys, "value", shifted_day(F.col("match_date")).alias("_day"))
+    known = ["day_rows", F.col("day").alias("_day")] if summed else [shifted_day(F.col("match_date")).alias("_day")]
+    staged = rows.select(*keys, "value", *known)
     aggs = []
     for n in windows:
         hit = in_window(day, as_of, n)
+        count = F.sum(F.when(hit, F.col("day_rows")).otherwise(0)) if summed else F.count_if(hit)
         aggs.append(F.sum(F.when(hit, F.coalesce(F.col("value"), F.lit(0))).otherwise(0)).cast("bigint").alias(f"{value_name}_l{n}"))
-        aggs.append(F.count_if(hit).cast("bigint").alias(f"{count_name}_l{n}"))
+        aggs.append(count.cast("bigint").alias(f"{count_name}_l{n}"))
     return staged.groupBy(*keys).agg(*aggs)
 
 

@@ -116,6 +116,10 @@ games BIGINT, gametype STRING, run_id STRING"""
 PLAYER_STATS_TABLE = PLAYER_STATS_BATCH.replace(", run_id STRING", "")
 PLAYER_DAY_FACTS_TABLE = PLAYER_DAY_FACTS_BATCH.replace(", run_id STRING", "")
 
+# Day sums of the player stats, from which the trailing windows are added up.
+HERO_DAY_SUMS = "heroname STRING, mapname STRING, metric STRING, day DATE, value BIGINT, day_rows BIGINT"
+WINRATE_DAY_SUMS = f"toonhandle STRING, gametype STRING, gameversion INT, {HERO_DAY_SUMS}"
+
 # What each loaded day was made from, as arenastat.operators.day_inputs condenses it.
 DAY_INPUTS = """
 replayid STRING, stat_rows DECIMAL(38,0), match_rows DECIMAL(38,0), participant_rows DECIMAL(38,0),

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import json
+from dataclasses import replace
 
 from tests.helpers import ts, write_raw
 
+from arenastat.operators import trailing
 from arenastat.operators.unpivot import metric_unpivot, rejected_metric_values, upload_slice
 from arenastat.operators.quality import document_problem
 from arenastat.plans import daily, jobs
@@ -118,6 +120,18 @@ def test_untouched_months_keep_their_files(spark):
     assert deaths(daily.published_player_stats(store)) == [1]
 
 
+def test_snapshots_from_day_sums_equal_those_from_all_rows(spark, sf001):
+    """Two refreshes, the second with a day loaded again; no snapshot of a window is empty."""
+    store, raw = TableStore(spark, scratch_path(spark, "tables")), load_raw(spark, sf001)
+    recent = replace(raw, generalstats=raw.generalstats.filter("updated_at >= '2026-03-20'"))
+    for ds in (dt.date(2026, 3, 25), dt.date(2026, 3, 26)):
+        daily.daily_refresh_run(store, recent, ds)
+        table, as_of = daily.published_player_stats(store), ds + dt.timedelta(days=1)
+        for name, whole in (("hero_trailing_stats", trailing.hero_trailing_stats), ("player_trailing_winrates", trailing.player_trailing_winrates)):
+            want = whole(table, as_of)
+            assert rows_of(store.read_current(name).select(*want.columns)) == rows_of(want) and want.filter("games_l30 > 0").count() > 0
+
+
 def test_changes_of_a_day(spark, sf001):
     start, ds = dt.date(2026, 3, 24), dt.date(2026, 3, 26)
     root = scratch_path(spark, "tables")
