@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from arenastat.functions.rounding import seconds_from_loops
 
+from arenastat.operators.enrich import with_persons
 from arenastat.operators.outcomes import (
     APPEARANCE,
     outcome_values,
@@ -100,42 +101,48 @@ def _derived_entries(results: Column, null_result: Column, loop_sum: Column, loo
     )
 
 
+def _one_per_metric(entries: Column) -> Column:
+    """Entries of one appearance, those of the same metric added up."""
+    metrics = F.array_distinct(entries["metric"])
+
+    def total(metric: Column, field: str) -> Column:
+        same = F.filter(entries, lambda e: e["metric"] == metric)
+        return F.aggregate(same, F.lit(0).cast("bigint"), lambda sum_, e: sum_ + e[field]).alias(field)
+
+    added = F.transform(metrics, lambda m: F.struct(m.alias("metric"), total(m, "value"), total(m, "games")))
+    return F.when(F.size(metrics) == F.size(entries), entries).otherwise(added)
+
+
 def appearance_totals(base: DataFrame) -> DataFrame:
     """Per upload day and appearance: every long row of the day's player stats, pre-summed.
 
     One pass over the enriched rows serves raw metrics, outcomes and durations.  The
-    first grouping (appearance and metric) is partially aggregated before its shuffle,
-    so a hot group costs no more than any other; the second folds an appearance's at
-    most one-row-per-metric results, a set bounded by the tracked list.
+    first grouping (appearance, game result and metric) only sums, so that it hashes its rows
+    instead of sorting them; the second folds an appearance's at most one row per result and
+    metric, a set bounded by the tracked list.  Rows that come for each person are summed for
+    each person.
     """
-    keys = ["process_date", *APPEARANCE]
-    per_metric = base.groupBy(*keys, "metric").agg(
+    keys = ["process_date", *APPEARANCE, *[c for c in ("player_id", "copies") if c in base.columns]]
+    per_result = base.groupBy(*keys, "gameresult", "metric").agg(
         F.sum("value").alias("value"),
         F.count(F.lit(1)).alias("games"),
         F.sum("gameloops").alias("_loops"),
         F.count("gameloops").alias("_loops_n"),
-        F.collect_set("gameresult").alias("_results"),
-        F.max(F.col("gameresult").isNull()).alias("_null_result"),
     )
-    per_appearance = per_metric.groupBy(*keys).agg(
+    per_appearance = per_result.groupBy(*keys).agg(
         F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
         F.sum("_loops").alias("_loops"),
         F.sum("_loops_n").alias("_loops_n"),
-        F.array_distinct(F.flatten(F.collect_list("_results"))).alias("_results"),
-        F.max("_null_result").alias("_null_result"),
+        F.collect_set("gameresult").alias("_results"),
+        F.max(F.col("gameresult").isNull()).alias("_null_result"),
     )
     entries = F.concat(
-        F.col("_raw"),
+        _one_per_metric(F.col("_raw")),
         _derived_entries(F.col("_results"), F.col("_null_result"), F.col("_loops"), F.col("_loops_n")),
     )
     return per_appearance.select(*keys, F.inline(entries))
 
 
-def _player_id_multiplicity(lookup: DataFrame) -> DataFrame:
-    """Distinct identity-map rows with how often each is stored."""
-    return lookup.groupBy("battletag", "toonhandle", "player_id").agg(F.count(F.lit(1)).alias("_copies"))
-
-
 def player_stats_batches(base: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per upload day, totals per batch grain: value sum and long-row count.
 
@@ -143,6 +150,7 @@ def player_stats_batches(base: DataFrame, lookup: DataFrame) -> DataFrame:
     result) and duration rows (once per appearance).  k identity-map rows for one
     account give k copies of its rows, so values and counts are multiplied by the
     number of stored copies of each (tag, handle, person) row rather than grouped again.
+    ``base`` may have its persons already.
     """
     return _per_person(appearance_totals(base), lookup)
 
@@ -161,21 +169,13 @@ def match_won_batches(participants: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def _per_person(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Totals per appearance with person ids, multiplied by the identity map's stored copies."""
-    ids = _player_id_multiplicity(lookup).select(
-        F.col("battletag").alias("_bt"), F.col("toonhandle").alias("_th"), "player_id", "_copies"
-    )
-    cond = (F.col("battletag") == F.col("_bt")) & (F.col("toonhandle") == F.col("_th"))
-    copies = F.coalesce(F.col("_copies"), F.lit(1))
-    return (
-        totals.join(ids, cond, "left")
-        .select(
-            *[c for c in totals.columns if c not in ("value", "games")],
-            F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")).alias("player_id"),
-            (F.col("value") * copies).alias("value"),
-            (F.col("games") * copies).alias("games"),
-        )
-        .select(*PLAYER_STATS_COLUMNS)
-    )
+    known = totals if "copies" in totals.columns else with_persons(totals, lookup)
+    figures = {
+        "player_id": F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")),
+        "value": F.col("value") * F.col("copies"),
+        "games": F.col("games") * F.col("copies"),
+    }
+    return known.select(*[figures[c].alias(c) if c in figures else c for c in PLAYER_STATS_COLUMNS])
 
 
 def key_complete(cols: list[str]):
@@ -227,14 +227,13 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
     length, taken once per distinct (appearance, player, metric, value).
 
     One pass over the enriched rows: they are pre-summed per participant appearance,
-    game result and metric (partial aggregation before the shuffle, so a hot key costs
-    no more than any other), folded into one row per appearance (at most one entry per
+    game result and metric, folded into one row per appearance (at most one entry per
     tracked metric and result), and the participant-wide results and loop totals are
-    spread to the appearances by a window over (replay, team, hero).  The pre-summed
-    rows are hashed on (replay, team, hero) once, so the fold and the window reuse that
-    partitioning instead of shuffling twice.  The identity map
+    spread to the appearances by a window over (replay, team, hero).  ``enriched_rows``
+    come hashed on (replay, team, hero), which all three reuse.  The identity map
     joins once at appearance grain, carrying how often each (tag, handle, person) row
-    is stored, so values and counts are multiplied instead of rows copied.
+    is stored, so values and counts are multiplied instead of rows copied.  The folded
+    rows are then hashed on player and match day, where their metrics are unfolded and summed.
     """
     who = ["process_date", "replayid", "team", "heroname"]
     attrs = ["mapname", "gameversion", "gametype", "toonhandle", "battletag", "name", "match_date"]
@@ -245,7 +244,7 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
         F.sum("gameloops").alias("_loops"),
         F.count("gameloops").alias("_loops_n"),
     )
-    per_appearance = per_result.repartition(*who).groupBy(*appearance).agg(
+    per_appearance = per_result.groupBy(*appearance).agg(
         F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
         F.sum("_loops").alias("_loops"),
         F.sum("_loops_n").alias("_loops_n"),
@@ -261,14 +260,11 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_list("_results").over(participant))).alias("_results"),
         F.max("_null_result").over(participant).alias("_null_result"),
     )
-    ids = _player_id_multiplicity(lookup).select(
-        F.col("battletag").alias("_bt"), F.col("toonhandle").alias("_th"), "player_id", "_copies"
-    )
-    cond = (F.col("battletag") == F.col("_bt")) & (F.col("toonhandle") == F.col("_th"))
-    resolved = spread.join(ids, cond, "left").select(
-        *[c for c in spread.columns],
-        F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")).alias("player_id"),
-        F.coalesce(F.col("_copies"), F.lit(1)).alias("_copies"),
+    player_day = ["match_day" if c == "match_date" else c for c in PLAYER_DAY_KEY]
+    resolved = (
+        with_persons(spread, lookup)
+        .withColumns({"player_id": F.coalesce("player_id", F.lit(-1).cast("bigint")), "match_day": F.to_date("match_date")})
+        .repartition(*player_day)
     )
     results = F.concat(
         F.transform(F.col("_results"), lambda r: r.cast("int")),
@@ -283,13 +279,13 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
             )
         ),
     )
-    out = ["process_date", "heroname", *attrs, "player_id"]
+    out = ["process_date", "heroname", *attrs, "player_id", "match_day"]
     raw_entries = F.transform(
         F.col("_raw"),
         lambda e: F.struct(
             e["metric"].alias("metric"),
-            (e["value"] * F.col("_copies")).cast("bigint").alias("value"),
-            (e["games"] * F.col("_copies")).cast("bigint").alias("games"),
+            (e["value"] * F.col("copies")).cast("bigint").alias("value"),
+            (e["games"] * F.col("copies")).cast("bigint").alias("games"),
             F.lit(False).alias("derived"),
         ),
     )
@@ -302,13 +298,10 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
             F.lit(True).alias("derived"),
         ),
     )
-    rows = resolved.select(*out, F.inline(F.concat(raw_entries, tagged_derived))).withColumn(
-        "match_day", F.to_date("match_date")
-    )
+    rows = resolved.select(*out, F.inline(F.concat(raw_entries, tagged_derived)))
     grain = ["process_date", *[("match_day" if c == "match_date" else c) for c in PLAYER_DAY_LONG_GRAIN]]
     # Derived rows count once per distinct (row attributes, metric, value): their value is
-    # part of the first grouping key, raw rows are summed there.  Both groupings sum within
-    # each task before their shuffle, so rows without an account don't gather in one.
+    # part of the first grouping key, raw rows are summed there.
     derived_value = F.when(F.col("derived"), F.col("value")).alias("_dv")
     once = (
         rows.groupBy(*grain, "match_date", "derived", derived_value)

@@ -183,8 +183,7 @@ def daily_series_30(batches: DataFrame, start, end) -> DataFrame:
     lo_probe, hi_probe = window_day_bounds(dt.datetime.combine(first, dt.time()) + dt.timedelta(days=1), 30)
     before, after = (first - lo_probe).days, (hi_probe - first).days  # window = [d - before, d + after]
     written = batches.filter(key_complete(PLAYER_STATS_KEY) & (F.col("process_date") <= F.lit(last)))
-    # Hashed on the table key alone, so that the daily sums and the first day share one shuffle.
-    per_day = collapse_player_stats(written.repartition(*PLAYER_STATS_KEY))
+    per_day = collapse_player_stats(written)
     first_day = F.min("process_date").over(Window.partitionBy(*PLAYER_STATS_KEY))
     sums = (
         per_day.select(
