@@ -21,6 +21,7 @@ def empty(spark, tmp_path_factory):
     [
         "player_stats_history",
         "hero_trailing_stats",
+        "player_career_totals",
     ],
 )
 def test_metric_rows_of_matches_stay_in_their_task(spark, empty, name):
