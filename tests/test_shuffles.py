@@ -26,6 +26,7 @@ def empty(spark, tmp_path_factory):
         "player_day_facts_wide",
         "player_hero_trailing_stats",
         "trailing_stats_snapshot_merge",
+        "length_violations",
     ],
 )
 def test_metric_rows_of_matches_stay_in_their_task(spark, empty, name):
