@@ -27,6 +27,7 @@ def empty(spark, tmp_path_factory):
         "player_hero_trailing_stats",
         "trailing_stats_snapshot_merge",
         "length_violations",
+        "player_hero_percentiles",
     ],
 )
 def test_metric_rows_of_matches_stay_in_their_task(spark, empty, name):
