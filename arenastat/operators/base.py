@@ -15,7 +15,7 @@ from arenastat.operators.enrich import (
     parse_replays,
     with_persons,
 )
-from arenastat.operators.unpivot import unpivot_metrics, upload_slice
+from arenastat.operators.unpivot import pack_metrics, unpivot_metrics, upload_slice
 from arenastat.sources.raw import RawTables
 
 # What all rows of one player in one match share, in every player table.
@@ -46,15 +46,23 @@ def enriched_rows(
     return unpivot_metrics(stats.join(_facts(replays, people), PARTICIPANT_KEY).repartition(*PARTICIPANT_KEY))
 
 
-def person_rows(raw: RawTables, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
-    """``enriched_rows`` for each person of the account, with ``player_id`` and ``copies``.
+def enriched_documents(raw: RawTables, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
+    """``enriched_rows`` with the metrics of a document in one row, as the array ``metrics``."""
+    stats, replays, people = _parsed(raw, start, end)
+    return pack_metrics(stats.join(_facts(replays, people), PARTICIPANT_KEY).repartition(*PARTICIPANT_KEY))
+
+
+def person_documents(
+    raw: RawTables, start: dt.date | str | None = None, end: dt.date | str | None = None, dealt_by: list[str] = PLAYER_MATCH
+) -> DataFrame:
+    """``enriched_documents`` for each person of the account, with ``player_id`` and ``copies``.
 
-    Documents are dealt by player and match before they are unpivoted, so that the player stats
-    are summed, and folded over days, where their metric rows arise.
+    Documents are dealt by player and match, or by some of these columns, so that the player stats
+    are summed, and folded over days, where they are.
     """
     stats, replays, people = _parsed(raw, start, end)
     facts = with_persons(_facts(replays, people), raw.lookup)
-    return unpivot_metrics(stats.join(facts, PARTICIPANT_KEY).repartition(*PLAYER_MATCH))
+    return pack_metrics(stats.join(facts, PARTICIPANT_KEY).repartition(*dealt_by))
 
 
 def _parsed(raw: RawTables, start, end, generalstats: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -101,46 +101,90 @@ def _derived_entries(results: Column, null_result: Column, loop_sum: Column, loo
     )
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _total(entries: Column, field: str) -> Column:
+    """Sum of a field of the entries; null when it is null in all of them."""
+    return F.aggregate(entries, F.lit(None).cast("bigint"), lambda sum_, e: F.coalesce(sum_ + e[field], sum_, e[field]))
+
+
+def _per_metric(entries: Column, merge) -> Column:
+    """``merge(metric, entries of the metric)`` for each metric."""
+    metrics = F.array_distinct(F.transform(entries, lambda e: e["metric"]))
+    return F.transform(metrics, lambda m: _let(F.filter(entries, lambda e: e["metric"] == m), lambda same: merge(m, same)))
+
+
+def _several(entries: Column) -> Column:
+    """True when some metric has several entries."""
+    return F.size(F.array_distinct(F.transform(entries, lambda e: e["metric"]))) < F.size(entries)
+
+
 def _one_per_metric(entries: Column) -> Column:
-    """Entries of one appearance, those of the same metric added up."""
-    metrics = F.array_distinct(entries["metric"])
+    """Entries with those of the same metric added up."""
+    added = _per_metric(
+        entries, lambda m, same: F.struct(m.alias("metric"), _total(same, "value").alias("value"), _total(same, "games").alias("games"))
+    )
+    return F.when(_several(entries), added).otherwise(entries)
 
-    def total(metric: Column, field: str) -> Column:
-        same = F.filter(entries, lambda e: e["metric"] == metric)
-        return F.aggregate(same, F.lit(0).cast("bigint"), lambda sum_, e: sum_ + e[field]).alias(field)
 
-    added = F.transform(metrics, lambda m: F.struct(m.alias("metric"), total(m, "value"), total(m, "games")))
-    return F.when(F.size(metrics) == F.size(entries), entries).otherwise(added)
+def _documents(base: DataFrame) -> DataFrame:
+    """Documents with their ``metrics``; of single metric rows, each counts as a document."""
+    return base if "metrics" in base.columns else base.withColumn("metrics", F.array(F.struct("metric", "value")))
+
+
+def _appearance_facts() -> list[Column]:
+    """Metrics, loop totals and results of an appearance's documents, each metric counting as a row."""
+    n_rows = F.size("metrics").cast("bigint")
+    return [
+        F.flatten(F.collect_list("metrics")).alias("_metrics"),
+        F.sum(F.col("gameloops") * n_rows).alias("_loops"),
+        F.sum(F.when(F.col("gameloops").isNull(), 0).otherwise(n_rows)).alias("_loops_n"),
+        F.collect_set("gameresult").alias("_results"),
+        F.max(F.col("gameresult").isNull()).alias("_null_result"),
+    ]
+
+
+def _raw_entries(copies: Column) -> Column:
+    """Entries of ``_metrics``, each ``copies`` times."""
+    return F.transform(
+        "_metrics", lambda m: F.struct(m["metric"].alias("metric"), (m["value"] * copies).alias("value"), copies.alias("games"))
+    )
 
 
 def appearance_totals(base: DataFrame) -> DataFrame:
-    """Per upload day and appearance: every long row of the day's player stats, pre-summed.
+    """Per upload day and appearance: every long row of the day's player stats, summed, as the
+    array ``entries`` of (metric, value, games).
 
-    One pass over the enriched rows serves raw metrics, outcomes and durations.  The
-    first grouping (appearance, game result and metric) only sums, so that it hashes its rows
-    instead of sorting them; the second folds an appearance's at most one row per result and
-    metric, a set bounded by the tracked list.  Rows that come for each person are summed for
-    each person.
+    ``base`` has documents with their ``metrics``, or single metric rows.  An appearance seldom has
+    more than one document, so its metrics are added up within the row: as rows of their own they
+    would take many times the room in each grouping.  Rows that come for each person are summed
+    for each person.
     """
     keys = ["process_date", *APPEARANCE, *[c for c in ("player_id", "copies") if c in base.columns]]
-    per_result = base.groupBy(*keys, "gameresult", "metric").agg(
-        F.sum("value").alias("value"),
-        F.count(F.lit(1)).alias("games"),
-        F.sum("gameloops").alias("_loops"),
-        F.count("gameloops").alias("_loops_n"),
-    )
-    per_appearance = per_result.groupBy(*keys).agg(
-        F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
-        F.sum("_loops").alias("_loops"),
-        F.sum("_loops_n").alias("_loops_n"),
-        F.collect_set("gameresult").alias("_results"),
-        F.max(F.col("gameresult").isNull()).alias("_null_result"),
+    per_appearance = _documents(base).groupBy(*keys).agg(*_appearance_facts())
+    raw = _raw_entries(F.lit(1).cast("bigint"))
+    derived = _derived_entries(F.col("_results"), F.col("_null_result"), F.col("_loops"), F.col("_loops_n"))
+    return per_appearance.select(*keys, F.concat(_let(raw, _one_per_metric), derived).alias("entries"))
+
+
+def player_stats_entries(base: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``player_stats_batches`` with the metrics of an appearance in one row, as ``entries``."""
+    totals = appearance_totals(base)
+    known = totals if "copies" in totals.columns else with_persons(totals, lookup)
+    copies = F.col("copies")
+    multiplied = F.transform(
+        "entries",
+        lambda e: F.struct(e["metric"].alias("metric"), (e["value"] * copies).alias("value"), (e["games"] * copies).alias("games")),
     )
-    entries = F.concat(
-        _one_per_metric(F.col("_raw")),
-        _derived_entries(F.col("_results"), F.col("_null_result"), F.col("_loops"), F.col("_loops_n")),
+    return known.select(
+        "process_date",
+        *APPEARANCE,
+        F.coalesce("player_id", F.lit(-1).cast("bigint")).alias("player_id"),
+        F.when(copies == 1, F.col("entries")).otherwise(multiplied).alias("entries"),
     )
-    return per_appearance.select(*keys, F.inline(entries))
 
 
 def player_stats_batches(base: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -152,7 +196,8 @@ def player_stats_batches(base: DataFrame, lookup: DataFrame) -> DataFrame:
     number of stored copies of each (tag, handle, person) row rather than grouped again.
     ``base`` may have its persons already.
     """
-    return _per_person(appearance_totals(base), lookup)
+    rows = player_stats_entries(base, lookup)
+    return rows.select(*[c for c in rows.columns if c != "entries"], F.inline("entries")).select(*PLAYER_STATS_COLUMNS)
 
 
 def match_won_batches(participants: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -169,7 +214,7 @@ def match_won_batches(participants: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def _per_person(totals: DataFrame, lookup: DataFrame) -> DataFrame:
     """Totals per appearance with person ids, multiplied by the identity map's stored copies."""
-    known = totals if "copies" in totals.columns else with_persons(totals, lookup)
+    known = with_persons(totals, lookup)
     figures = {
         "player_id": F.coalesce(F.col("player_id"), F.lit(-1).cast("bigint")),
         "value": F.col("value") * F.col("copies"),
@@ -219,6 +264,42 @@ def fold_player_stats(batches: DataFrame) -> DataFrame:
     )
 
 
+def _folded_entries(days: Column) -> Column:
+    """Entries of one player's match over its upload days, one for each metric."""
+    def with_writer(day: Column) -> Column:
+        writer = F.struct((-F.unix_date(day["process_date"])).alias("day"), day["battletag"].alias("battletag"))
+        return F.transform(day["entries"], lambda e: F.struct(e["metric"].alias("metric"), e["value"].alias("value"), e["games"].alias("games"), writer.alias("writer")))
+
+    def folded(metric: Column, same: Column) -> Column:
+        first = F.array_max(F.transform(same, lambda e: e["writer"]))
+        return F.struct(
+            metric.alias("metric"), _total(same, "value").alias("value"), _total(same, "games").alias("games"),
+            first["battletag"].alias("battletag"), F.date_from_unix_date(-first["day"]).alias("process_date"),
+        )
+
+    return _let(F.flatten(F.transform(days, with_writer)), lambda entries: _per_metric(entries, folded))
+
+
+def fold_player_stats_entries(days: DataFrame, null_keys: bool = False) -> DataFrame:
+    """``fold_player_stats`` of ``player_stats_entries``: the metrics of a match become rows last.
+
+    null_keys: keep the rows with a null key column.
+    """
+    match = [c for c in PLAYER_STATS_KEY if c != "metric"]
+    kept = days if null_keys else days.filter(key_complete(match))
+    per_match = kept.groupBy(*match).agg(F.collect_list(F.struct("process_date", "battletag", "entries")).alias("_days"))
+    only = F.col("_days")[0]
+    as_written = F.transform(
+        only["entries"],
+        lambda e: F.struct(
+            e["metric"].alias("metric"), e["value"].alias("value"), e["games"].alias("games"),
+            only["battletag"].alias("battletag"), only["process_date"].alias("process_date"),
+        ),
+    )
+    entries = F.when(F.size("_days") == 1, as_written).otherwise(_folded_entries(F.col("_days")))
+    return per_match.select(*match, F.inline(entries)).select(*PLAYER_STATS_COLUMNS)
+
+
 def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per upload day, match day, player, hero, map and metric: value sum and long-row count.
 

@@ -129,6 +129,21 @@ def unpivot_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
+def pack_metrics(rows: DataFrame) -> DataFrame:
+    """The documents that have rows in ``unpivot_metrics``, with these as ``metrics``, an array of
+    (metric, value).  So a document's metrics stay one row until they are summed."""
+    carry = [c for c in rows.columns if c != "doc"]
+    parsed = rows.select(*carry, F.explode_outer(F.array(parse_object(F.col("doc")))).alias("_m"))
+    keys, entries = F.map_keys("_m"), F.map_entries("_m")
+    unique = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_occurrence(entries))
+    valid = F.filter(unique, lambda e: F.lower(e["key"]).isin(*TRACKED_METRICS) & _verdict(e).isNull())
+    metrics = F.transform(
+        valid, lambda e: F.struct(F.lower(e["key"]).alias("metric"), e["value"].cast("bigint").alias("value"))
+    )
+    # Behind a generator, as the parse: the filter would repeat both.
+    return parsed.select(*carry, F.explode_outer(F.array(metrics)).alias("metrics")).filter(F.size("metrics") > 0)
+
+
 def rejected_values(rows: DataFrame) -> DataFrame:
     """Tracked entries the unpivot drops, with ``reason`` 'not_digits' or 'too_large'."""
     return _judged_entries(rows).filter(F.col("reason").isNotNull())

@@ -36,3 +36,14 @@ def test_metric_rows_of_matches_stay_in_their_task(spark, empty, name):
     keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
     assert keys
     assert not [k for k in keys if "metric#" in k and re.search("match_da(te|y)#", k)]
+
+
+@pytest.mark.parametrize("name", [
+        "player_stats_history",
+        "hero_trailing_stats",
+    ])
+def test_metrics_of_a_match_are_grouped_in_one_row(spark, empty, name):
+    plan = getattr(jobs, name)(spark, empty)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
+    assert keys
+    assert not [k for k in keys if "metric#" in k and re.search("match_da(te|y)#", k)]
