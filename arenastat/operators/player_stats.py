@@ -300,42 +300,24 @@ def fold_player_stats_entries(days: DataFrame, null_keys: bool = False) -> DataF
     return per_match.select(*match, F.inline(entries)).select(*PLAYER_STATS_COLUMNS)
 
 
-def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Per upload day, match day, player, hero, map and metric: value sum and long-row count.
-
-    Long rows are the raw metric rows plus derived rows: per participant (replay, team,
-    hero) its won, lost and undecided values for each distinct game result and its match
-    length, taken once per distinct (appearance, player, metric, value).
-
-    One pass over the enriched rows: they are pre-summed per participant appearance,
-    game result and metric, folded into one row per appearance (at most one entry per
-    tracked metric and result), and the participant-wide results and loop totals are
-    spread to the appearances by a window over (replay, team, hero).  ``enriched_rows``
-    come hashed on (replay, team, hero), which all three reuse.  The identity map
-    joins once at appearance grain, carrying how often each (tag, handle, person) row
-    is stored, so values and counts are multiplied instead of rows copied.  The folded
-    rows are then hashed on player and match day, where their metrics are unfolded and summed.
+def player_day_entries(base: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``player_day_long`` with the metrics of a player's match day in one row, as the array
+    ``entries`` of (metric, value, games).
+
+    One pass over the documents, or metric rows, of ``base``: they are grouped per participant
+    appearance, and the participant-wide results and loop totals are spread to the appearances by a
+    window over (replay, team, hero).  ``enriched_documents`` come hashed on (replay, team, hero),
+    which both reuse.  The identity map joins once at appearance grain, carrying how often each
+    (tag, handle, person) row is stored, so values and counts are multiplied instead of rows copied.
     """
     who = ["process_date", "replayid", "team", "heroname"]
     attrs = ["mapname", "gameversion", "gametype", "toonhandle", "battletag", "name", "match_date"]
-    appearance = who + attrs
-    per_result = base.groupBy(*appearance, "gameresult", "metric").agg(
-        F.sum("value").alias("value"),
-        F.count(F.lit(1)).alias("games"),
-        F.sum("gameloops").alias("_loops"),
-        F.count("gameloops").alias("_loops_n"),
-    )
-    per_appearance = per_result.groupBy(*appearance).agg(
-        F.collect_list(F.struct("metric", "value", "games")).alias("_raw"),
-        F.sum("_loops").alias("_loops"),
-        F.sum("_loops_n").alias("_loops_n"),
-        F.collect_set("gameresult").alias("_results"),
-        F.max(F.col("gameresult").isNull()).alias("_null_result"),
-    )
+    per_appearance = _documents(base).groupBy(*who, *attrs).agg(*_appearance_facts())
     participant = Window.partitionBy(*who)
     spread = per_appearance.select(
-        *appearance,
-        "_raw",
+        *who,
+        *attrs,
+        "_metrics",
         F.sum("_loops").over(participant).alias("_loops"),
         F.sum("_loops_n").over(participant).alias("_loops_n"),
         F.array_distinct(F.flatten(F.collect_list("_results").over(participant))).alias("_results"),
@@ -351,73 +333,60 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
         F.transform(F.col("_results"), lambda r: r.cast("int")),
         F.when(F.col("_null_result"), F.array(F.lit(None).cast("int"))).otherwise(F.array().cast("array<int>")),
     )
-    derived_entries = F.concat(
-        F.flatten(F.transform(results, outcome_values)),
-        F.array(
-            F.struct(
-                F.lit("match_duration").alias("metric"),
-                seconds_from_loops(F.col("_loops"), F.col("_loops_n")).alias("value"),
-            )
-        ),
+    duration = F.struct(
+        F.lit("match_duration").alias("metric"), seconds_from_loops(F.col("_loops"), F.col("_loops_n")).cast("bigint").alias("value")
     )
-    out = ["process_date", "heroname", *attrs, "player_id", "match_day"]
-    raw_entries = F.transform(
-        F.col("_raw"),
-        lambda e: F.struct(
-            e["metric"].alias("metric"),
-            (e["value"] * F.col("copies")).cast("bigint").alias("value"),
-            (e["games"] * F.col("copies")).cast("bigint").alias("games"),
-            F.lit(False).alias("derived"),
-        ),
+    derived = F.transform(
+        F.concat(F.flatten(F.transform(results, outcome_values)), F.array(duration)),
+        lambda e: F.struct(F.col("match_date").alias("match_date"), e["metric"].alias("metric"), e["value"].alias("value")),
     )
-    tagged_derived = F.transform(
-        derived_entries,
-        lambda e: F.struct(
-            e["metric"].alias("metric"),
-            e["value"].cast("bigint").alias("value"),
-            F.lit(1).cast("bigint").alias("games"),
-            F.lit(True).alias("derived"),
-        ),
+    grain = ["process_date", *["match_day" if c == "match_date" else c for c in PLAYER_DAY_LONG_GRAIN if c != "metric"]]
+    # Derived rows count once per distinct (row attributes, metric, value), raw rows each time.
+    per_day = (
+        resolved.select(*grain, _raw_entries(F.col("copies")).alias("_raw"), derived.alias("_derived"))
+        .groupBy(*grain)
+        .agg(F.flatten(F.collect_list("_raw")).alias("_raw"), F.array_distinct(F.flatten(F.collect_list("_derived"))).alias("_derived"))
     )
-    rows = resolved.select(*out, F.inline(F.concat(raw_entries, tagged_derived)))
-    grain = ["process_date", *[("match_day" if c == "match_date" else c) for c in PLAYER_DAY_LONG_GRAIN]]
-    # Derived rows count once per distinct (row attributes, metric, value): their value is
-    # part of the first grouping key, raw rows are summed there.
-    derived_value = F.when(F.col("derived"), F.col("value")).alias("_dv")
-    once = (
-        rows.groupBy(*grain, "match_date", "derived", derived_value)
-        .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
-        .select(
-            *grain,
-            F.when(F.col("derived"), F.col("_dv")).otherwise(F.col("value")).alias("value"),
-            F.when(F.col("derived"), F.lit(1).cast("bigint")).otherwise(F.col("games")).alias("games"),
-        )
-    )
-    return (
-        once.groupBy(*grain)
-        .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
-        .withColumnRenamed("match_day", "match_date")
+    once = F.transform(
+        "_derived", lambda e: F.struct(e["metric"].alias("metric"), e["value"].alias("value"), F.lit(1).cast("bigint").alias("games"))
     )
+    return per_day.select(*grain, _let(F.concat("_raw", once), _one_per_metric).alias("entries")).withColumnRenamed("match_day", "match_date")
+
+
+def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per upload day, match day, player, hero, map and metric: value sum and long-row count.
+
+    Long rows are the raw metric rows plus derived rows: per participant (replay, team,
+    hero) its won, lost and undecided values for each distinct game result and its match
+    length, taken once per distinct (appearance, player, metric, value).
+    """
+    days = player_day_entries(base, lookup)
+    rows = days.select(*[c for c in days.columns if c != "entries"], F.inline("entries"))
+    return rows.select("process_date", *PLAYER_DAY_LONG_GRAIN, "value", "games")
+
 
+def player_day_facts_batches(days: DataFrame) -> DataFrame:
+    """Fold each player-day's metrics into a map; per metric the row of the greatest battletag wins.
 
-def player_day_facts_batches(day_long: DataFrame) -> DataFrame:
-    """Fold each player-day's metrics into a map; per metric the row of the greatest battletag wins."""
-    per_metric = day_long.groupBy("process_date", *PLAYER_DAY_KEY, "metric").agg(
-        F.max_by(
-            "value", F.struct(F.col("battletag").isNotNull(), F.col("battletag"))
-        ).alias("value"),
-        F.max("games").alias("games"),
+    ``days`` are ``player_day_entries`` or the rows of ``player_day_long``.
+    """
+    if "entries" not in days.columns:
+        days = days.withColumn("entries", F.array(F.struct("metric", "value", "games")))
+    tag = [F.col("battletag").isNotNull().alias("known"), F.col("battletag")]
+    per_day = days.groupBy("process_date", *PLAYER_DAY_KEY).agg(
+        F.flatten(F.sort_array(F.collect_list(F.struct(*tag, "entries")), asc=False)["entries"]).alias("_entries"),
         F.max("battletag").alias("battletag"),
     )
-    return (
-        per_metric.groupBy("process_date", *PLAYER_DAY_KEY)
-        .agg(
-            F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "value")))).alias("stats"),
-            F.max("games").alias("games"),
-            F.max("battletag").alias("battletag"),
-        )
-        .select(*PLAYER_DAY_COLUMNS)
-    )
+    entries = F.col("_entries")
+    greatest = F.when(_several(entries), _per_metric(entries, lambda _, same: same[0])).otherwise(entries)
+    stats = F.transform(greatest, lambda e: F.struct(e["metric"].alias("metric"), e["value"].alias("value")))
+    return per_day.select(
+        "process_date",
+        *PLAYER_DAY_KEY,
+        "battletag",
+        F.map_from_entries(F.array_sort(stats)).alias("stats"),
+        F.array_max(F.transform(entries, lambda e: e["games"])).alias("games"),
+    ).select(*PLAYER_DAY_COLUMNS)
 
 
 def fold_player_day_facts(batches: DataFrame) -> DataFrame:
