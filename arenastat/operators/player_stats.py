@@ -249,7 +249,10 @@ def fold_player_stats(batches: DataFrame) -> DataFrame:
     earliest day that wrote the key (that day's greatest battletag, as its batch was
     collapsed to the key).  Rows with a null key column are not written.  One grouping:
     the day-by-day upserts reduce to sums and an arg-min over (day, battletag).
+    ``batches`` may have the metrics of a match in one row, as ``player_stats_entries``.
     """
+    if "entries" in batches.columns:
+        return fold_player_stats_entries(batches)
     first_writer = F.struct(-F.unix_date("process_date"), F.col("battletag"))
     return (
         batches.filter(key_complete(PLAYER_STATS_KEY))

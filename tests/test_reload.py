@@ -4,6 +4,8 @@ import datetime as dt
 import json
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from tests.helpers import ts, write_raw
 
 from arenastat.operators import trailing
@@ -154,3 +156,14 @@ def test_stream_takes_late_identities_and_second_parses(spark):
     spark.createDataFrame([("b#1", "t", 7)], schema.lookup.schema).write.mode("append").parquet(f"{base}/battletag_toonhandle_lookup.parquet")
     spark.createDataFrame([MATCH], schema.replayinfo.schema).write.mode("append").parquet(f"{base}/replayinfo.parquet")
     assert rows_of(player_stats_stream(spark, base, root)) == rows_of(jobs.player_stats_history(spark, base))
+
+
+def test_days_store_a_match_in_one_row_and_older_days_still_count(spark, sf001):
+    raw, days = load_raw(spark, sf001), (dt.date(2026, 3, 25), dt.date(2026, 3, 26))
+    store = TableStore(spark, scratch_path(spark, "tables"))
+    store.write_days(daily.PLAYER_STATS, jobs.player_stats_day(spark, sf001, days[0]), "0")  # a row for each metric
+    store.mark_done(daily.PLAYER_STATS, [days[0]], "0")
+    daily.load_player_stats_days(store, raw, *days)
+    ledger = store.ledger(daily.PLAYER_STATS, daily.PLAYER_STATS_BATCH).filter(F.col("process_date") == days[1])
+    assert ledger.count() == ledger.select(*daily.MATCH_KEY, "battletag").distinct().count() > 0
+    assert rows_of(daily.player_stats_table(store)) == rows_of(jobs.player_stats_history(spark, sf001, *days))
