@@ -233,15 +233,6 @@ def key_incomplete(cols: list[str]):
     return ~key_complete(cols)
 
 
-def collapse_player_stats(batches: DataFrame) -> DataFrame:
-    """Each day's batch at the table key: values and games summed, greatest battletag."""
-    return batches.groupBy("process_date", *PLAYER_STATS_KEY).agg(
-        F.sum("value").alias("value"),
-        F.sum("games").alias("games"),
-        F.max("battletag").alias("battletag"),
-    )
-
-
 def fold_player_stats(batches: DataFrame) -> DataFrame:
     """The published player stats table after upserting every batch day in order.
 
@@ -303,6 +294,29 @@ def fold_player_stats_entries(days: DataFrame, null_keys: bool = False) -> DataF
     return per_match.select(*match, F.inline(entries)).select(*PLAYER_STATS_COLUMNS)
 
 
+def first_written_entries(days: DataFrame) -> DataFrame:
+    """Rows of ``player_stats_entries`` at the table key, with their upload day and without null keys.
+
+    games is 1 in one row of each key, of the first upload day that wrote it, and 0 in the others.
+    """
+    match = [c for c in PLAYER_STATS_KEY if c != "metric"]
+    per_match = days.filter(key_complete(match)).groupBy(*match).agg(F.collect_list(F.struct("process_date", "entries")).alias("_days"))
+
+    def dated(day: Column) -> Column:
+        value = lambda e: F.coalesce(e["value"], F.lit(0)).alias("value")
+        return F.transform(day["entries"], lambda e: F.struct(day["process_date"].alias("process_date"), e["metric"].alias("metric"), value(e)))
+
+    def counted(e: Column, games: Column) -> Column:
+        return F.struct(*[e[c].alias(c) for c in ("process_date", "metric", "value")], games.cast("bigint").alias("games"))
+
+    def first_counts(_, same: Column) -> Column:
+        return F.transform(F.array_sort(same), lambda e, i: counted(e, i == 0))
+
+    several = _let(F.flatten(F.transform("_days", dated)), lambda entries: F.flatten(_per_metric(entries, first_counts)))
+    once = F.transform(dated(F.col("_days")[0]), lambda e: counted(e, F.lit(1)))
+    return per_match.select(*match, F.inline(F.when(F.size("_days") == 1, once).otherwise(several)))
+
+
 def player_day_entries(base: DataFrame, lookup: DataFrame) -> DataFrame:
     """``player_day_long`` with the metrics of a player's match day in one row, as the array
     ``entries`` of (metric, value, games).

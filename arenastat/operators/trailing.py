@@ -165,7 +165,7 @@ def top_players_per_hero(winrates: DataFrame, top: int = 10, min_games: int = 20
 def daily_series_30(batches: DataFrame, start, end) -> DataFrame:
     """The 30-day hero stats snapshot as of the end of each day start..end, in one job.
 
-    ``batches`` are daily player stats batches (with ``process_date``).  A table row
+    ``batches`` are daily player stats batches, as ``player_stats_entries``.  A table row
     exists at the end of day d once some batch with process_date <= d wrote its key, and
     its value is the sum of those batches.  With as_of = d + 1 day, a row with shifted
     day s lies in the 30-day window exactly when d is in [s - 1, s + 28].
@@ -177,22 +177,14 @@ def daily_series_30(batches: DataFrame, start, end) -> DataFrame:
     row of zeros when the window is empty.
     """
     from arenastat.functions.timeparse import as_date
-    from arenastat.operators.player_stats import PLAYER_STATS_KEY, collapse_player_stats, key_complete
+    from arenastat.operators.player_stats import first_written_entries
 
     first, last = as_date(start), as_date(end)
     lo_probe, hi_probe = window_day_bounds(dt.datetime.combine(first, dt.time()) + dt.timedelta(days=1), 30)
     before, after = (first - lo_probe).days, (hi_probe - first).days  # window = [d - before, d + after]
-    written = batches.filter(key_complete(PLAYER_STATS_KEY) & (F.col("process_date") <= F.lit(last)))
-    per_day = collapse_player_stats(written)
-    first_day = F.min("process_date").over(Window.partitionBy(*PLAYER_STATS_KEY))
+    written = first_written_entries(batches.filter(F.col("process_date") <= F.lit(last)))
     sums = (
-        per_day.select(
-            *HERO_STATS_KEY,
-            "process_date",
-            shifted_day(F.col("match_date")).alias("_day"),
-            F.coalesce("value", F.lit(0)).alias("value"),
-            (F.col("process_date") == first_day).cast("bigint").alias("games"),
-        )
+        written.select(*HERO_STATS_KEY, "process_date", shifted_day(F.col("match_date")).alias("_day"), "value", "games")
         .groupBy(*HERO_STATS_KEY, "process_date", "_day")
         .agg(F.sum("value").alias("value"), F.sum("games").alias("games"))
     )
