@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from arenastat.functions.json_text import parse_object
 from arenastat.operators.enrich import PARTICIPANT_KEY, latest_replay_parse, parse_participants, parse_replays
 from arenastat.operators.quality import duplicate_match_uploads
-from arenastat.operators.unpivot import unpivot_metrics
+from arenastat.operators.unpivot import greatest_values, pack_metrics
 
 
 def match_copies(replayinfo: DataFrame, players: DataFrame) -> DataFrame:
@@ -44,10 +44,7 @@ def match_participant_facts(generalstats: DataFrame, replayinfo: DataFrame, play
     people_rows = players.select("replayid", "team", lower, "doc")
     latest_stats = stat_rows.filter(is_object).groupBy(*PARTICIPANT_KEY).agg(F.max(F.struct("updated_at", "doc"))["doc"].alias("doc"))
     # Keys that differ only in case are one metric, so its greatest value counts.
-    values = unpivot_metrics(latest_stats).groupBy(*PARTICIPANT_KEY, "metric").agg(F.max("value").alias("value"))
-    stats = values.groupBy(*PARTICIPANT_KEY).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "value")))).alias("stats")  # tracked metrics only
-    )
+    stats = pack_metrics(latest_stats).select(*PARTICIPANT_KEY, greatest_values(F.col("metrics")).alias("stats"))
     accounts = parse_participants(people_rows.filter(is_object).groupBy(*PARTICIPANT_KEY).agg(F.max("doc").alias("doc"))).drop("name")
     persons = lookup.groupBy("battletag", "toonhandle").agg(F.min("player_id").alias("player_id"))
 

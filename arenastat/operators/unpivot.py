@@ -144,6 +144,14 @@ def pack_metrics(rows: DataFrame) -> DataFrame:
     return parsed.select(*carry, F.explode_outer(F.array(metrics)).alias("metrics")).filter(F.size("metrics") > 0)
 
 
+def greatest_values(metrics: Column) -> Column:
+    """Map of an array of (metric, value), with the greatest value of each metric."""
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda e, i: ~F.get(ordered, i + 1)["metric"].eqNullSafe(e["metric"]))
+
+    return F.map_from_entries(F.transform(F.array(F.array_sort(metrics)), last_of_each)[0])
+
+
 def rejected_values(rows: DataFrame) -> DataFrame:
     """Tracked entries the unpivot drops, with ``reason`` 'not_digits' or 'too_large'."""
     return _judged_entries(rows).filter(F.col("reason").isNotNull())

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from arenastat.operators.matches import match_participant_facts
 from arenastat.plans import jobs
+from arenastat.sources.raw import load_raw
 from tests.helpers import write_raw
 
 
@@ -55,3 +57,15 @@ def test_metrics_of_a_match_are_grouped_in_one_row(spark, empty, name):
     keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
     assert keys
     assert not [k for k in keys if "metric#" in k and re.search("match_da(te|y)#", k)]
+
+
+def _facts(raw):
+    return match_participant_facts(raw.generalstats, raw.replayinfo, raw.players, raw.lookup)
+
+
+@pytest.mark.parametrize("rows", [_facts])
+def test_metrics_of_a_participant_never_become_rows(spark, empty, rows):
+    plan = rows(load_raw(spark, empty))._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
+    assert keys
+    assert not [k for k in keys if "metric#" in k]
