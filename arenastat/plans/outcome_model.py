@@ -5,8 +5,8 @@ metric.  Features are their metric values (one column per tracked metric, the
 greatest value over repeated uploads, 0 when absent), log-scaled, excluding the
 metrics that restate the result (names starting with 'wins' or 'match_').  The
 model is Spark ML logistic regression, trained on matches before ``cut`` and
-scored on matches from ``cut`` on; the pivot uses the fixed metric list, so it needs
-no pass to discover columns.
+scored on matches from ``cut`` on; the columns follow the fixed metric list, so no pass
+is needed to discover them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from arenastat.functions.timeparse import as_date
 from arenastat.operators.enrich import first_parse, parse_participants, parse_replays
-from arenastat.operators.unpivot import unpivot_metrics, upload_slice
+from arenastat.operators.unpivot import greatest_values, pack_metrics, upload_slice
 from arenastat.schemas import TRACKED_METRICS
 from arenastat.session import configure, scratch_path
 from arenastat.sinks.store import new_run_id
@@ -43,8 +43,11 @@ def outcome_examples(raw) -> DataFrame:
         .groupBy(*WHO)
         .agg(F.max((F.col("gameresult") == 1).cast("double")).alias("label"))
     )
-    metrics = unpivot_metrics(upload_slice(raw.generalstats)).filter(F.col("metric").isin(*FEATURES))
-    features = metrics.groupBy(*WHO).pivot("metric", list(FEATURES)).agg(F.max("value"))
+    # Documents are dealt whole, since their metrics as rows take many times the room.
+    documents = pack_metrics(upload_slice(raw.generalstats).select(*WHO, "doc").repartition(*WHO))
+    metrics = documents.withColumn("metrics", F.filter("metrics", lambda e: e["metric"].isin(*FEATURES))).filter(F.size("metrics") > 0)
+    features = metrics.groupBy(*WHO).agg(F.flatten(F.collect_list("metrics")).alias("metrics"))
+    features = features.select(*WHO, F.explode(F.array(greatest_values(F.col("metrics")))).alias("values"))
     starts = first_parse(parse_replays(raw.replayinfo)).select("replayid", "match_date")
     return (
         labels.join(features, WHO)
@@ -53,7 +56,7 @@ def outcome_examples(raw) -> DataFrame:
             *WHO,
             "label",
             "match_date",
-            *[F.log1p(F.coalesce(F.col(m), F.lit(0)).cast("double")).alias(m) for m in FEATURES],
+            *[F.log1p(F.coalesce(F.col("values")[m], F.lit(0)).cast("double")).alias(m) for m in FEATURES],
         )
     )
 

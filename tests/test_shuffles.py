@@ -9,6 +9,7 @@ import pytest
 
 from arenastat.operators.matches import match_participant_facts
 from arenastat.plans import jobs
+from arenastat.plans.outcome_model import outcome_examples
 from arenastat.sources.raw import load_raw
 from tests.helpers import write_raw
 
@@ -63,7 +64,7 @@ def _facts(raw):
     return match_participant_facts(raw.generalstats, raw.replayinfo, raw.players, raw.lookup)
 
 
-@pytest.mark.parametrize("rows", [_facts])
+@pytest.mark.parametrize("rows", [_facts, outcome_examples])
 def test_metrics_of_a_participant_never_become_rows(spark, empty, rows):
     plan = rows(load_raw(spark, empty))._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
