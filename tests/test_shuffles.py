@@ -70,3 +70,9 @@ def test_metrics_of_a_participant_never_become_rows(spark, empty, rows):
     keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)
     assert keys
     assert not [k for k in keys if "metric#" in k]
+
+
+def test_tasks_get_small_shares_of_stat_documents(spark, empty):
+    spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    load_raw(spark, empty)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
