@@ -278,10 +278,11 @@ def fold_player_stats_entries(days: DataFrame, null_keys: bool = False) -> DataF
     """``fold_player_stats`` of ``player_stats_entries``: the metrics of a match become rows last.
 
     null_keys: keep the rows with a null key column.
+    ``days`` may be dealt by the ``day`` of the match.
     """
     match = [c for c in PLAYER_STATS_KEY if c != "metric"]
     kept = days if null_keys else days.filter(key_complete(match))
-    per_match = kept.groupBy(*match).agg(F.collect_list(F.struct("process_date", "battletag", "entries")).alias("_days"))
+    per_match = kept.groupBy(*match, *[c for c in days.columns if c == "day"]).agg(F.collect_list(F.struct("process_date", "battletag", "entries")).alias("_days"))
     only = F.col("_days")[0]
     as_written = F.transform(
         only["entries"],

@@ -8,8 +8,9 @@ import re
 import pytest
 
 from arenastat.operators.matches import match_participant_facts
-from arenastat.plans import jobs
+from arenastat.plans import daily, jobs
 from arenastat.plans.outcome_model import outcome_examples
+from arenastat.schemas import PLAYER_STATS_BATCH
 from arenastat.sources.raw import load_raw
 from tests.helpers import write_raw
 
@@ -76,3 +77,15 @@ def test_tasks_get_small_shares_of_stat_documents(spark, empty):
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     load_raw(spark, empty)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def _dealt_by(rows):
+    """Keys of each exchange."""
+    return re.findall(r"Exchange hashpartitioning\((.*?)\)", rows._jdf.queryExecution().executedPlan().toString())
+
+
+
+def test_matches_of_a_hero_on_a_map_and_day_are_published_together(spark, tmp_path):
+    spark.createDataFrame([], PLAYER_STATS_BATCH).write.parquet(str(tmp_path / "ledger"))
+    (keys,) = _dealt_by(daily._fold_days(spark.read.schema(PLAYER_STATS_BATCH).parquet(str(tmp_path / "ledger"))))
+    assert re.fullmatch(r"day#\d+, heroname#\d+, mapname#\d+, \d+", keys)
