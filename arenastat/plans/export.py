@@ -34,11 +34,12 @@ def stored_about(store: TableStore, raw: RawTables, persons: Iterable[int]) -> D
     played the hero, also when they can't be read.  Repeated rows come as often as they are
     stored, an account of two persons comes for both, and unknown persons have no rows.
     """
-    owners = raw.lookup.filter(F.col("player_id").isin(*persons)).select(*OWNER).dropna().distinct()
+    # Few accounts with few matches, so these go to the tables, not the tables to them.
+    owners = F.broadcast(raw.lookup.filter(F.col("player_id").isin(*persons)).select(*OWNER).dropna().distinct())
     hero = F.lower("heroname").alias("hero")
     handle = parse_object(F.col("doc"))["toonHandle"].alias("toonhandle")
     people = _records(raw.players, handle, "replayid", "team", hero).join(owners, "toonhandle")
-    played = people.select(*OWNER, *APPEARANCE).distinct()
+    played = F.broadcast(people.select(*OWNER, *APPEARANCE).distinct())
     found = {
         "players": people,
         "generalstats": _records(raw.generalstats, "replayid", "team", hero).join(played, APPEARANCE),

@@ -9,8 +9,10 @@ import pytest
 
 from arenastat.operators.matches import match_participant_facts
 from arenastat.plans import daily, jobs
+from arenastat.plans.export import stored_about
 from arenastat.plans.outcome_model import outcome_examples
 from arenastat.schemas import PLAYER_STATS_BATCH
+from arenastat.sinks.store import TableStore
 from arenastat.sources.raw import load_raw
 from tests.helpers import write_raw
 
@@ -89,3 +91,16 @@ def test_matches_of_a_hero_on_a_map_and_day_are_published_together(spark, tmp_pa
     spark.createDataFrame([], PLAYER_STATS_BATCH).write.parquet(str(tmp_path / "ledger"))
     (keys,) = _dealt_by(daily._fold_days(spark.read.schema(PLAYER_STATS_BATCH).parquet(str(tmp_path / "ledger"))))
     assert re.fullmatch(r"day#\d+, heroname#\d+, mapname#\d+, \d+", keys)
+
+
+def test_an_export_does_not_move_the_tables(spark, empty, tmp_path):
+    store, raw = TableStore(spark, str(tmp_path)), load_raw(spark, empty)
+    winrates = store.write_version("player_trailing_winrates", spark.createDataFrame([("a",)], "toonhandle string"))
+    store.publish({"player_trailing_winrates": winrates})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        plan = stored_about(store, raw, [1])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
