@@ -13,6 +13,7 @@ from arenastat.operators.enrich import (
     enrich_metric_rows,
     parse_participants,
     parse_replays,
+    with_person_lists,
     with_persons,
 )
 from arenastat.operators.unpivot import pack_metrics, unpivot_metrics, upload_slice
@@ -20,6 +21,8 @@ from arenastat.sources.raw import RawTables
 
 # What all rows of one player in one match share, in every player table.
 PLAYER_MATCH = ["match_date", "toonhandle", "name", "mapname", "gameversion", "gametype", "heroname"]
+# What a day's batches of every player table have in common.  Few tasks share a day, so it has few files.
+HERO_UPLOADS = ["process_date", "heroname"]
 
 
 def enriched_rows(
@@ -47,18 +50,23 @@ def enriched_rows(
 
 
 def enriched_documents(raw: RawTables, start: dt.date | str | None = None, end: dt.date | str | None = None) -> DataFrame:
-    """``enriched_rows`` with the metrics of a document in one row, as the array ``metrics``."""
+    """``enriched_rows`` with the metrics of a document in one row, as the array ``metrics``, and the
+    persons of its account in another, ``persons``.
+
+    Documents are dealt by upload day and hero, so that a day's player-day facts are summed where they are.
+    """
     stats, replays, people = _parsed(raw, start, end)
-    return pack_metrics(stats.join(_facts(replays, people), PARTICIPANT_KEY).repartition(*PARTICIPANT_KEY))
+    facts = with_person_lists(_facts(replays, people), raw.lookup)
+    return pack_metrics(stats.join(facts, PARTICIPANT_KEY).repartition(*HERO_UPLOADS))
 
 
 def person_documents(
     raw: RawTables, start: dt.date | str | None = None, end: dt.date | str | None = None, dealt_by: list[str] = PLAYER_MATCH
 ) -> DataFrame:
-    """``enriched_documents`` for each person of the account, with ``player_id`` and ``copies``.
+    """``enriched_documents`` as a row for each person of the account, with ``player_id`` and ``copies``.
 
     Documents are dealt by player and match, or by some of these columns, so that the player stats
-    are summed, and folded over days, where they are.
+    are summed, and folded over days, where they are.  HERO_UPLOADS suit batches that are only summed.
     """
     stats, replays, people = _parsed(raw, start, end)
     facts = with_persons(_facts(replays, people), raw.lookup)

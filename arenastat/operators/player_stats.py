@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from arenastat.functions.rounding import seconds_from_loops
 
-from arenastat.operators.enrich import with_persons
+from arenastat.operators.enrich import with_person_lists, with_persons
 from arenastat.operators.outcomes import (
     APPEARANCE,
     outcome_values,
@@ -324,28 +324,27 @@ def player_day_entries(base: DataFrame, lookup: DataFrame) -> DataFrame:
 
     One pass over the documents, or metric rows, of ``base``: they are grouped per participant
     appearance, and the participant-wide results and loop totals are spread to the appearances by a
-    window over (replay, team, hero).  ``enriched_documents`` come hashed on (replay, team, hero),
-    which both reuse.  The identity map joins once at appearance grain, carrying how often each
+    window over (replay, team, hero).  ``enriched_documents`` come dealt by upload day and hero,
+    which every grouping here reuses, and with the persons of their account.  These carry how often each
     (tag, handle, person) row is stored, so values and counts are multiplied instead of rows copied.
     """
+    known = base if "persons" in base.columns else with_person_lists(base, lookup)
     who = ["process_date", "replayid", "team", "heroname"]
     attrs = ["mapname", "gameversion", "gametype", "toonhandle", "battletag", "name", "match_date"]
-    per_appearance = _documents(base).groupBy(*who, *attrs).agg(*_appearance_facts())
+    per_appearance = _documents(known).groupBy(*who, *attrs).agg(*_appearance_facts(), F.first("persons").alias("persons"))
     participant = Window.partitionBy(*who)
     spread = per_appearance.select(
         *who,
         *attrs,
+        "persons",
         "_metrics",
         F.sum("_loops").over(participant).alias("_loops"),
         F.sum("_loops_n").over(participant).alias("_loops_n"),
         F.array_distinct(F.flatten(F.collect_list("_results").over(participant))).alias("_results"),
         F.max("_null_result").over(participant).alias("_null_result"),
     )
-    player_day = ["match_day" if c == "match_date" else c for c in PLAYER_DAY_KEY]
-    resolved = (
-        with_persons(spread, lookup)
-        .withColumns({"player_id": F.coalesce("player_id", F.lit(-1).cast("bigint")), "match_day": F.to_date("match_date")})
-        .repartition(*player_day)
+    resolved = spread.select(*[c for c in spread.columns if c != "persons"], F.inline("persons")).withColumns(
+        {"player_id": F.coalesce("player_id", F.lit(-1).cast("bigint")), "match_day": F.to_date("match_date")}
     )
     results = F.concat(
         F.transform(F.col("_results"), lambda r: r.cast("int")),
@@ -383,17 +382,23 @@ def player_day_long(base: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.select("process_date", *PLAYER_DAY_LONG_GRAIN, "value", "games")
 
 
+def player_day_tags(days: DataFrame) -> DataFrame:
+    """``player_day_entries``, or rows of ``player_day_long``, with all battletags of a table key in one
+    row: the array ``tags`` of (known, battletag, entries), greatest battletag first."""
+    if "entries" not in days.columns:
+        days = days.withColumn("entries", F.array(F.struct("metric", "value", "games")))
+    tag = F.struct(F.col("battletag").isNotNull().alias("known"), "battletag", "entries")
+    return days.groupBy("process_date", *PLAYER_DAY_KEY).agg(F.sort_array(F.collect_list(tag), asc=False).alias("tags"))
+
+
 def player_day_facts_batches(days: DataFrame) -> DataFrame:
     """Fold each player-day's metrics into a map; per metric the row of the greatest battletag wins.
 
-    ``days`` are ``player_day_entries`` or the rows of ``player_day_long``.
+    ``days`` are ``player_day_entries``, the rows of ``player_day_long`` or ``player_day_tags``.
     """
-    if "entries" not in days.columns:
-        days = days.withColumn("entries", F.array(F.struct("metric", "value", "games")))
-    tag = [F.col("battletag").isNotNull().alias("known"), F.col("battletag")]
-    per_day = days.groupBy("process_date", *PLAYER_DAY_KEY).agg(
-        F.flatten(F.sort_array(F.collect_list(F.struct(*tag, "entries")), asc=False)["entries"]).alias("_entries"),
-        F.max("battletag").alias("battletag"),
+    tags = days if "tags" in days.columns else player_day_tags(days)
+    per_day = tags.select(
+        "process_date", *PLAYER_DAY_KEY, F.flatten(F.col("tags")["entries"]).alias("_entries"), F.col("tags")[0]["battletag"].alias("battletag")
     )
     entries = F.col("_entries")
     greatest = F.when(_several(entries), _per_metric(entries, lambda _, same: same[0])).otherwise(entries)

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from arenastat.operators.base import enriched_documents
 from arenastat.operators.matches import match_participant_facts
+from arenastat.operators.player_stats import player_day_entries, player_day_facts_batches
 from arenastat.plans import daily, jobs
 from arenastat.plans.export import stored_about
 from arenastat.plans.outcome_model import outcome_examples
@@ -86,6 +88,12 @@ def _dealt_by(rows):
     return re.findall(r"Exchange hashpartitioning\((.*?)\)", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def test_player_days_are_summed_where_their_documents_are(spark, empty):
+    raw = load_raw(spark, empty)
+    keys = _dealt_by(player_day_facts_batches(player_day_entries(enriched_documents(raw), raw.lookup)))
+    assert [k for k in keys if "process_date#" in k and "heroname#" in k]
+    assert not [k for k in keys if "match_da" in k]
+
 
 def test_matches_of_a_hero_on_a_map_and_day_are_published_together(spark, tmp_path):
     spark.createDataFrame([], PLAYER_STATS_BATCH).write.parquet(str(tmp_path / "ledger"))
