@@ -6,7 +6,8 @@ near zero by half the sum of their squares, are the only maximum of a concave fu
 
 It is found by conjugate gradients.  Accounts keep their strength, matches the difference between
 their teams, and both move along one direction at a time, so a step needs one shuffle by match
-and one by account.  Sums alone reach the driver.
+and one by account.  These hold numbers only: who played where is kept in place, once dealt by
+match and once by account.  Sums alone reach the driver.
 """
 
 from __future__ import annotations
@@ -40,6 +41,28 @@ def decided_matches(replayinfo: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
+def numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``decided_matches`` with numbers for accounts and matches, which take less room than their ids.
+
+    Returns (account, toonhandle, matches, wins, slope, scale), with the slope and curvature where every
+    match is a toss-up, and (match, members), the members as an array of (toonhandle, side).  Accounts
+    on both teams are left out of the members.
+    """
+    one_side = F.col("side") != 0
+    accounts = rows.groupBy("toonhandle").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("best") == 1).alias("wins"),
+        (F.sum("side") / 2).alias("slope"),
+        (1 + F.count_if(one_side) / 4).alias("scale"),
+    )
+    teams = rows.filter(one_side).groupBy("replayid").agg(F.collect_list(F.struct("toonhandle", "side")).alias("members"))
+    # Numbers hold only once they are written.
+    return (
+        accounts.select(F.monotonically_increasing_id().alias("account"), "*").checkpoint(),
+        teams.select(F.monotonically_increasing_id().alias("match"), "members").checkpoint(),
+    )
+
+
 def _next_step(matches: DataFrame, along: float, squares: float, slope: float) -> float:
     """How far to go along the direction: where the function stops rising."""
     curvature = matches.agg(F.sum(F.col("move") * F.col("move"))).first()[0] or 0.0
@@ -69,14 +92,17 @@ def player_ratings(replayinfo: DataFrame, players: DataFrame, tolerance: float =
     rating is 1500 for strength 0, and 400 more for ten times the odds.  The search ends when no
     account's slope exceeds ``tolerance``.  An account on both teams of a match counts it as won.
     """
-    checkpoint_root(players.sparkSession)
-    rows = decided_matches(replayinfo, players).checkpoint()
-    sides = rows.filter("side != 0").select("replayid", "toonhandle", "side")
-    count = rows.groupBy("toonhandle").agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("best") == 1).alias("wins"))
-    # Every account starts at 0, where each match is a toss-up.
-    slopes = sides.groupBy("toonhandle").agg((F.sum("side") / 2).alias("slope"), (1 + F.count(F.lit(1)) / 4).alias("scale"))
-    accounts = slopes.select("toonhandle", F.lit(0.0).alias("strength"), "slope", "scale", (F.col("slope") / F.col("scale")).alias("way")).checkpoint()
-    leads = sides.select("replayid").distinct().withColumn("lead", F.lit(0.0))
+    spark = players.sparkSession
+    checkpoint_root(spark)
+    names, teams = numbered(decided_matches(replayinfo, players).checkpoint())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sides = teams.select("match", F.inline("members")).join(names.select("toonhandle", "account"), "toonhandle").drop("toonhandle")
+    by_account = sides.repartition(parts, "account").persist()
+    by_match = by_account.repartition(parts, "match").persist()
+    accounts = names.filter("scale > 1").select(
+        "account", F.lit(0.0).alias("strength"), "slope", "scale", (F.col("slope") / F.col("scale")).alias("way")
+    )
+    leads = teams.select("match", F.lit(0.0).alias("lead"))
     while True:
         fit = F.col("slope") * F.col("slope") / F.col("scale")
         steepest, along, squares, slope, quality = accounts.agg(
@@ -84,19 +110,21 @@ def player_ratings(replayinfo: DataFrame, players: DataFrame, tolerance: float =
         ).first()
         if not steepest or steepest <= tolerance:
             break
-        moves = sides.join(accounts.select("toonhandle", "way"), "toonhandle").groupBy("replayid").agg(F.sum(F.col("side") * F.col("way")).alias("move"))
-        matches = leads.join(moves, "replayid").checkpoint()
+        moves = by_account.join(accounts.select("account", "way"), "account").groupBy("match").agg(F.sum(F.col("side") * F.col("way")).alias("move"))
+        matches = leads.join(moves, "match").checkpoint()
         step = _next_step(matches, along, squares, slope)
-        leads = matches.select("replayid", (F.col("lead") + step * F.col("move")).alias("lead"))
-        pulls = sides.join(leads, "replayid").groupBy("toonhandle").agg(F.sum(F.col("side") / (1 + F.exp("lead"))).alias("pull"))
+        leads = matches.select("match", (F.col("lead") + step * F.col("move")).alias("lead"))
+        pulls = by_match.join(leads, "match").groupBy("account").agg(F.sum(F.col("side") / (1 + F.exp("lead"))).alias("pull"))
         strength = F.col("strength") + step * F.col("way")
-        moved = accounts.join(pulls, "toonhandle").select(
-            "toonhandle", strength.alias("strength"), (F.col("pull") - strength).alias("slope"), F.col("slope").alias("before"), "scale", "way"
+        moved = accounts.join(pulls, "account").select(
+            "account", strength.alias("strength"), (F.col("pull") - strength).alias("slope"), F.col("slope").alias("before"), "scale", "way"
         ).checkpoint()
         change = moved.agg(F.sum(F.col("slope") * (F.col("slope") - F.col("before")) / F.col("scale")), F.sum(F.col("slope") * F.col("way"))).first()
         keep = max(change[0] / quality, 0.0)
         uphill = moved.agg(F.sum(fit)).first()[0] + keep * change[1] > 0
         way = F.col("slope") / F.col("scale") + (keep if uphill else 0.0) * F.col("way")
-        accounts = moved.select("toonhandle", "strength", "slope", "scale", way.alias("way"))
+        accounts = moved.select("account", "strength", "slope", "scale", way.alias("way"))
+    by_match.unpersist()
+    by_account.unpersist()
     rating = 1500 + 400 / math.log(10) * F.coalesce("strength", F.lit(0.0))
-    return count.join(accounts, "toonhandle", "left").select("toonhandle", rating.alias("rating"), "matches", "wins")
+    return names.join(accounts.select("account", "strength"), "account", "left").select("toonhandle", rating.alias("rating"), "matches", "wins")

@@ -10,10 +10,12 @@ import pytest
 from arenastat.operators.base import enriched_documents
 from arenastat.operators.matches import match_participant_facts
 from arenastat.operators.player_stats import player_day_entries, player_day_facts_batches
+from arenastat.operators.ratings import numbered
 from arenastat.plans import daily, jobs
 from arenastat.plans.export import stored_about
 from arenastat.plans.outcome_model import outcome_examples
 from arenastat.schemas import PLAYER_STATS_BATCH
+from arenastat.session import checkpoint_root
 from arenastat.sinks.store import TableStore
 from arenastat.sources.raw import load_raw
 from tests.helpers import write_raw
@@ -112,3 +114,13 @@ def test_an_export_does_not_move_the_tables(spark, empty, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_ratings_move_numbers_for_accounts_and_matches(spark):
+    checkpoint_root(spark)
+    rows = [("r1", "a", 1, 1), ("r1", "b", -1, -1), ("r1", "c", 0, 1), ("r2", "a", -1, -1), ("r2", "b", 1, 1)]
+    names, teams = numbered(spark.createDataFrame(rows, "replayid string, toonhandle string, side bigint, best int"))
+    found = {r.toonhandle: (r.matches, r.wins, r.slope, r.scale) for r in names.collect()}
+    assert found == {"a": (2, 1, 0.0, 1.5), "b": (2, 1, 0.0, 1.5), "c": (1, 1, 0.0, 1.0)}
+    assert len({r.account for r in names.collect()}) == 3 and len({r.match for r in teams.collect()}) == 2
+    assert sorted(sorted(map(tuple, r.members)) for r in teams.collect()) == [[("a", -1), ("b", 1)], [("a", 1), ("b", -1)]]
